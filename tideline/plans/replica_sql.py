@@ -30,8 +30,11 @@ RANK_ORDER = """ORDER BY ts DESC, lsn DESC NULLS LAST, oprank DESC,
   after.productno DESC NULLS LAST, after.productname DESC NULLS LAST, after.price DESC NULLS LAST,
   after.quantity DESC NULLS LAST, after.customerno DESC NULLS LAST, after.country DESC NULLS LAST"""
 
-WINNERS_CTE = CHANGES_CTE + f""",
-ranked AS (SELECT *, row_number() OVER (PARTITION BY key {RANK_ORDER}) AS rn FROM valid),
+
+def winners_cte(where: str = "TRUE") -> str:
+    """CHANGES_CTE plus the winner per key among valid changes matching `where`, and the silver rows."""
+    return CHANGES_CTE + f""",
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key {RANK_ORDER}) AS rn FROM valid WHERE {where}),
 winners AS (SELECT * FROM ranked WHERE rn = 1),
 silver AS (
   SELECT CAST(key AS VARCHAR) AS id, after.transactionno AS transactionno, after.date AS date,
@@ -41,6 +44,9 @@ silver AS (
   FROM winners WHERE op <> 'd'
 )"""
 
+
+WINNERS_CTE = winners_cte()
+
 SILVER_REPLICA_SQL = f"WITH {WINNERS_CTE} SELECT * FROM silver"
 
 SALES_REPORT_SQL = f"""WITH {WINNERS_CTE}
