@@ -26,14 +26,14 @@ def order_after_fields(prefix: str = "") -> Column:
     """
     p = prefix
     return F.struct(
-        F.col(f"{p}id").cast("bigint").alias("id"),
+        F.col(f"{p}id").try_cast("bigint").alias("id"),
         F.col(f"{p}transactionno").alias("transactionno"),
         F.col(f"{p}date").alias("date"),
         F.col(f"{p}productno").alias("productno"),
         F.col(f"{p}productname").alias("productname"),
         F.col(f"{p}price").alias("price"),
         F.col(f"{p}quantity").alias("quantity"),
-        F.col(f"{p}customerno").cast("bigint").alias("customerno"),
+        F.col(f"{p}customerno").try_cast("bigint").alias("customerno"),
         F.col(f"{p}country").alias("country"),
     )
 

@@ -109,7 +109,9 @@ def publish_table(
             f"CREATE TABLE {name} ({ddl_columns(columns)}) USING parquet {part} "
             f"LOCATION '{path}' COMMENT '{comment}' TBLPROPERTIES ({prop_sql})"
         )
-    if partition_by:
+    if partition_by and any(c.isPartition for c in spark.catalog.listColumns(name)):
+        # Folders written by a streaming file sink are listed through the sink's
+        # commit log; the catalog does not track their partitions.
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")
 
