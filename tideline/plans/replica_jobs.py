@@ -51,6 +51,16 @@ def cdc_sales_report_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_batch_flow(spark, bronze, tables, delete_mode="after_only")
 
 
+def publish_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the flow, publish its layers in the catalog, and list their declared columns."""
+    from tideline.tables import describe_published
+
+    tables = FlowTables(new_work_dir(spark, "publish_layer_tables"), database="shop_published")
+    run_batch_flow(spark, captured_bronze(spark, data_dir), tables)
+    layers = {layer: tables.name(layer) for layer in ("bronze", "silver", "gold")}
+    return describe_published(spark, layers)
+
+
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze written from the landed changes, then validated and applied into a silver version."""
     tables = FlowTables(new_work_dir(spark, "bronze_to_silver"))

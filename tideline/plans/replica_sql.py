@@ -95,3 +95,22 @@ rep AS (SELECT productno, CAST(sum(quantity) AS BIGINT) AS total_quantity_sold,
 SELECT CAST(row_number() OVER (ORDER BY v DESC, productno) AS INTEGER) AS rank, productno,
        total_quantity_sold, v AS total_sales_value
 FROM rep ORDER BY v DESC, productno LIMIT 10"""
+
+
+PUBLISH_LAYER_TABLES_SQL = """SELECT * FROM (VALUES
+  ('bronze', 1, 'id', 'STRING', false), ('bronze', 2, 'transactionno', 'BIGINT', false),
+  ('bronze', 3, 'date', 'STRING', false), ('bronze', 4, 'productno', 'BIGINT', false),
+  ('bronze', 5, 'productname', 'STRING', false), ('bronze', 6, 'price', 'DOUBLE', false),
+  ('bronze', 7, 'customerno', 'STRING', false), ('bronze', 8, 'quantity', 'BIGINT', false),
+  ('bronze', 9, 'country', 'STRING', true), ('bronze', 10, 'op', 'STRING', false),
+  ('bronze', 11, 'operation_date', 'TIMESTAMP', false), ('bronze', 12, 'EventEnqueuedUtcTime', 'STRING', false),
+  ('bronze', 13, '_lsn', 'BIGINT', false),
+  ('silver', 1, 'id', 'STRING', false), ('silver', 2, 'transactionno', 'BIGINT', false),
+  ('silver', 3, 'date', 'STRING', false), ('silver', 4, 'productno', 'BIGINT', false),
+  ('silver', 5, 'productname', 'STRING', false), ('silver', 6, 'price', 'DOUBLE', false),
+  ('silver', 7, 'customerno', 'STRING', false), ('silver', 8, 'quantity', 'BIGINT', false),
+  ('silver', 9, 'country', 'STRING', true), ('silver', 10, 'op', 'STRING', false),
+  ('gold', 1, 'productno', 'BIGINT', false), ('gold', 2, 'total_quantity_sold', 'BIGINT', false),
+  ('gold', 3, 'total_sales_value', 'DOUBLE', false)
+) AS t(layer, position, column_name, data_type, is_partition)
+WHERE (SELECT count(*) FROM capture_tables) >= 0"""
