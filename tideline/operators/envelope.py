@@ -45,7 +45,12 @@ def select_tables(
     names = list(include)
     if not names:
         return changes.limit(0)
-    return changes.filter(name.isin(names))
+    # The concatenation cannot be pushed into the scan; the plain IN tests on
+    # the nested fields can, and they admit a superset of the exact test.
+    schemas = sorted({n.split(".", 1)[0] for n in names if "." in n})
+    tables = sorted({n.split(".", 1)[1] for n in names if "." in n})
+    prefilter = F.col(f"{source}.schema").isin(schemas) & F.col(f"{source}.table").isin(tables)
+    return changes.filter(prefilter & name.isin(names))
 
 
 def bronze_columns(

@@ -50,7 +50,8 @@ def read_landing(
     if schema is None:
         schema = LANDED_ENVELOPE_SCHEMA if fmt == "parquet" else JSON_LANDING_SCHEMA
     reader = spark.readStream if streaming else spark.read
-    reader = reader.schema(schema)
+    # Landing zones nest files by date and hour; every file below the folder counts.
+    reader = reader.schema(schema).option("recursiveFileLookup", "true")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "parquet":
