@@ -35,7 +35,7 @@ from tideline.streaming.replica import ReplicaMerge, ReplicaStore, report_change
 from tideline.tables import publish_table, read_layer, version_path, committed_versions
 
 # Bronze files per silver micro-batch when the replica stream catches up on a backlog.
-SILVER_FILES_PER_BATCH = 8
+SILVER_FILES_PER_BATCH = 64
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:

@@ -124,7 +124,9 @@ class ReplicaMerge:
                 rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
             prev = s.state(s.latest(s.state_root, below=version))
             new_state = merge_state(prev, valid).select(*STATE_COLUMN_NAMES)
-            write_partitioned(new_state, target, "country", "overwrite")
+            # Written as it comes out of the merge: untouched rows keep their
+            # files' split, so the state is never shuffled as a whole.
+            new_state.write.mode("overwrite").parquet(target)
             changes.unpersist()
         silver_path = version_path(s.silver_root, version)
         if not committed(s.spark, silver_path):
