@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tideline.functions.columns import change_key, epoch_ms_to_timestamp, iso_utc_to_timestamp
 from tideline.functions.ordering import change_order
 from tideline.operators.changes import latest_per_key
+from tideline.operators.keyed import min_over_greater
 
 
 def most_changed_rows(changes: DataFrame, n: int = 20) -> DataFrame:
@@ -52,18 +53,15 @@ def late_arrivals(valid: DataFrame) -> DataFrame:
 
     A change is late when some change of its key with a strictly greater order
     was enqueued strictly earlier. Exact repeats are collapsed with a count
-    first; a dense rank turns the order into a number so one window can take
-    the minimum enqueue time over all strictly greater changes.
+    first; the minimum enqueue time over strictly greater changes is a per-key
+    ordered scan that splits hot keys over several tasks (see `keyed`).
     """
     rows = valid.groupBy(
         "id", change_order().alias("o"), "EventEnqueuedUtcTime",
         F.to_date("operation_date").alias("day"),
     ).agg(F.count(F.lit(1)).alias("n"))
-    by_order = Window.partitionBy("id").orderBy(F.col("o").desc())
-    ranked = rows.withColumn("r", F.dense_rank().over(by_order))
-    greater = Window.partitionBy("id").orderBy("r").rangeBetween(Window.unboundedPreceding, -1)
-    flagged = ranked.withColumn("later_min", F.min("EventEnqueuedUtcTime").over(greater))
-    late = F.col("later_min").isNotNull() & (F.col("EventEnqueuedUtcTime") > F.col("later_min"))
+    flagged = min_over_greater(rows, "id", "o", "EventEnqueuedUtcTime")
+    late = F.col("_greater_min").isNotNull() & (F.col("EventEnqueuedUtcTime") > F.col("_greater_min"))
     return flagged.groupBy("day").agg(
         F.sum("n").cast("bigint").alias("changes"),
         F.sum(F.when(late, F.col("n")).otherwise(0)).cast("bigint").alias("late"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tideline.functions.columns import is_delete
 from tideline.functions.ordering import change_order
 from tideline.operators.changes import latest_per_key, live_rows, winner_struct
+from tideline.operators.keyed import numbered_with_next
 
 AFTER_OUT = ("transactionno", "date", "productno", "productname", "price", "customerno", "quantity", "country")
 
@@ -95,17 +96,21 @@ def live_rows_by_day(valid: DataFrame, first_day: dt.date, last_day: dt.date) ->
 
 
 def row_history(valid: DataFrame) -> DataFrame:
-    """Every distinct change of every key as a numbered version with its validity interval."""
+    """Every distinct change of every key as a numbered version with its validity interval.
+
+    Versions are numbered in change order. The numbering is a per-key ordered
+    scan that splits hot keys over several tasks (see `keyed`).
+    """
     cols = ["id", "op", "operation_date", "_lsn", "transactionno", "date", "productno", "productname",
             "price", "customerno", "quantity", "country"]
-    distinct = valid.select(*cols).distinct()
-    w = Window.partitionBy("id").orderBy(change_order())
-    return distinct.select(
+    distinct = valid.select(*cols).distinct().withColumn("_o", change_order())
+    numbered = numbered_with_next(distinct, "id", "_o", "operation_date")
+    return numbered.select(
         "id",
-        F.row_number().over(w).cast("int").alias("version"),
+        F.col("_n").cast("int").alias("version"),
         "op",
         F.col("operation_date").alias("valid_from"),
-        F.lead("operation_date").over(w).alias("valid_to"),
+        F.col("_next").alias("valid_to"),
         *AFTER_OUT,
     )
 
