@@ -114,3 +114,23 @@ def test_hourly_counts_take_late_rows_into_their_hour(spark, scratch):
     got = sorted((str(r[0]), r[1], r[2]) for r in spark.read.parquet(f"{scratch}/counts/v={last}").collect())
     assert got == [("2025-06-01 00:00:00", "c", 1), ("2025-06-01 00:00:00", "u", 1), ("2025-06-01 01:00:00", "u", 1)]
     assert LANDED_ENVELOPE_SCHEMA is not None
+
+
+def test_continuous_flow_refreshes_the_report_as_files_land(spark, scratch):
+    from tideline.streaming.flow import start_flow
+
+    files = log_events()
+    land(spark, f"{scratch}/landing", files[:2])
+    qb, qs, store = start_flow(spark, f"{scratch}/landing", "parquet", INCLUDE, f"{scratch}/work",
+                               trigger={"processingTime": "1 second"}, files_per_batch=1)
+    try:
+        qb.processAllAvailable()
+        qs.processAllAvailable()
+        land(spark, f"{scratch}/landing", files[2:], start=2)
+        qb.processAllAvailable()
+        qs.processAllAvailable()
+    finally:
+        qb.stop()
+        qs.stop()
+    assert rows_of(store.silver()) == rows_of(batch_replica(spark, files))
+    assert rows_of(store.gold()) == [(10, 36, 90.0)]

@@ -71,6 +71,13 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_layer(spark, path, SILVER_SCHEMA)
 
 
+def quantity_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net units per product over the current replica."""
+    from tideline.operators.reports import quantity_by_product as _quantity_by_product
+
+    return _quantity_by_product(replica(spark, data_dir))
+
+
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sales_by_country(replica(spark, data_dir))
 

@@ -54,6 +54,9 @@ SELECT productno, CAST(sum(quantity) AS BIGINT) AS total_quantity_sold,
        sum(price * quantity) AS total_sales_value
 FROM silver GROUP BY productno"""
 
+QUANTITY_BY_PRODUCT_SQL = f"""WITH {WINNERS_CTE}
+SELECT productno, CAST(sum(quantity) AS BIGINT) AS total_quantity_sold FROM silver GROUP BY productno"""
+
 SALES_REPORT_LITERAL_SQL = f"""WITH {CHANGES_CTE.replace("coalesce(after.id, before.id)", "after.id")},
 lv AS (SELECT * FROM valid WHERE after IS NOT NULL AND after.transactionno IS NOT NULL
        AND after.date IS NOT NULL AND after.productno IS NOT NULL AND after.productname IS NOT NULL

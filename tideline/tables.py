@@ -140,6 +140,24 @@ def preview_table(spark: SparkSession, name: str, n: int = 100) -> DataFrame:
     return spark.table(name).limit(n)
 
 
+def stage_temporary(df: DataFrame, name: str) -> DataFrame:
+    """Give an intermediate step a name without storing it (a temporary view)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+def read_table_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Read the new rows of a Parquet table folder as a stream.
+
+    A folder written by a streaming file sink is read through its commit log,
+    so only committed files are seen.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
 def read_layer(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a layer folder with its declared schema, columns in declared order.
 
