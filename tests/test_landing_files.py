@@ -85,6 +85,7 @@ def test_records_from_lines_and_parse_errors(spark):
     recs = sample_records()
     mistyped = json.dumps(dict(recs[1], after=dict(recs[1]["after"], transactionno="C12")))
     no_op = json.dumps({k: v for k, v in recs[2].items() if k != "op"})
+    # Made-up damaged records: text in a number field, no operation, a truncated line.
     files = {
         "lines.json": [json.dumps(recs[0]), mistyped, no_op, json.dumps(recs[3])[:40], ""],
         "array.json": ["[" + json.dumps(recs[4]) + ",", json.dumps(recs[5]) + ",", json.dumps(recs[6]) + "]"],

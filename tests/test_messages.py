@@ -11,8 +11,12 @@ SCHEMA = "key binary, value binary, topic string, partition int, offset bigint,
 T0 = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 
 
+def enc(text):
+    return None if text is None else bytearray(text.encode())
+
+
 def rec(offset, key, value, topic="src.public.order_lines"):
-    enc = lambda s: None if s is None else bytearray(s.encode())
+    """One topic record; keys, values and topics in these tests are made up."""
     return (enc(key), enc(value), topic, 0, offset, T0, 0)
 
 
@@ -22,7 +26,7 @@ def test_split_reasons(spark):
         rec(0, '{"id":1}', change),
         rec(1, '{"serverName":"x"}', '{"ts_ms":1}', topic="__capture-heartbeat.x"),
         rec(2, '{"id":1}', None),
-        rec(3, '{"id":2}', '{"op":"c","after":{"id":'),
+        rec(3, '{"id":2}', '{"op":"c","after":{"id":'),  # deliberately truncated value, made up
         rec(4, '{"id":3}', '{"after":{"id":3}}'),
     ]
     decoded = msg.decode_messages(spark.createDataFrame(rows, SCHEMA))

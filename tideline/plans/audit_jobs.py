@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tideline.functions.columns import change_key
 from tideline.operators import audits
 from tideline.operators.changes import latest_per_key, live_rows
-from tideline.operators.envelope import flatten_envelope
+from tideline.operators.envelope import flatten_envelope, included_tables
+from tideline.operators.envelope import select_tables as _select_tables
 from tideline.operators.quality import change_rules, expect_or_drop, expectation_report as _report, split_valid
 from tideline.plans.inputs import captured_bronze, captured_changes, read_input
 from tideline.session import new_work_dir, use_utc
@@ -50,9 +51,7 @@ def deduplicate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     first = changes.groupBy("before", "after", "source", "op").agg(
         F.min("EventEnqueuedUtcTime").alias("EventEnqueuedUtcTime")
     )
-    from tideline.operators.envelope import included_tables, select_tables
-
-    captured = select_tables(first, included_tables(read_input(spark, data_dir, "capture_tables")))
+    captured = _select_tables(first, included_tables(read_input(spark, data_dir, "capture_tables")))
     write_partitioned(flatten_envelope(captured), f"{new_work_dir(spark, 'deduplicated_bronze')}/bronze")
     return out
 

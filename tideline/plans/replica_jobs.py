@@ -14,17 +14,18 @@ from tideline.operators.changes import latest_per_key, live_rows
 from tideline.operators.quality import change_rules, expect_or_drop
 from tideline.operators.reports import (
     product_name_variants as _product_name_variants,
+    quantity_by_product as _quantity_by_product,
     sales_by_country as _sales_by_country,
     sales_by_customer as _sales_by_customer,
     sales_by_transaction as _sales_by_transaction,
     sales_report,
     top_products_by_sales as _top_products_by_sales,
 )
-from tideline.plans.flow import FlowTables, build_silver, run_batch_flow
+from tideline.plans.flow import FlowTables, build_silver, run_batch_flow, write_bronze
 from tideline.plans.inputs import captured_bronze
 from tideline.schemas import SILVER_SCHEMA
 from tideline.session import new_work_dir
-from tideline.tables import read_layer
+from tideline.tables import describe_published, read_layer
 
 
 def merge_state_of(spark: SparkSession, data_dir: str, delete_mode: str = "default") -> DataFrame:
@@ -53,8 +54,6 @@ def cdc_sales_report_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flow, publish its layers in the catalog, and list their declared columns."""
-    from tideline.tables import describe_published
-
     tables = FlowTables(new_work_dir(spark, "publish_layer_tables"), database="shop_published")
     run_batch_flow(spark, captured_bronze(spark, data_dir), tables)
     layers = {layer: tables.name(layer) for layer in ("bronze", "silver", "gold")}
@@ -64,8 +63,6 @@ def publish_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze written from the landed changes, then validated and applied into a silver version."""
     tables = FlowTables(new_work_dir(spark, "bronze_to_silver"))
-    from tideline.plans.flow import write_bronze
-
     write_bronze(captured_bronze(spark, data_dir), tables)
     path = build_silver(spark, tables)
     return read_layer(spark, path, SILVER_SCHEMA)
@@ -73,8 +70,6 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantity_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net units per product over the current replica."""
-    from tideline.operators.reports import quantity_by_product as _quantity_by_product
-
     return _quantity_by_product(replica(spark, data_dir))
 
 
