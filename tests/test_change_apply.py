@@ -26,7 +26,7 @@ def replica_one_by_one(spark, envs, mode="default"):
     for e in envs:
         bronze = flatten_envelope(select_tables(changes_df(spark, [e]), INCLUDE), mode)
         state = merge_state(state, expect_or_drop(bronze, change_rules(mode))).select(*STATE_COLUMN_NAMES)
-        state = state.cache()
+        state = state.checkpoint()
     return live_rows(state)
 
 
@@ -120,7 +120,7 @@ def test_winner_is_independent_of_batching_and_order(spark):
         state = spark.createDataFrame([], STATE_SCHEMA)
         for i in range(0, len(shuffled), 9):
             bronze = flatten_envelope(select_tables(changes_df(spark, shuffled[i:i + 9]), INCLUDE))
-            state = merge_state(state, expect_or_drop(bronze, change_rules())).select(*STATE_COLUMN_NAMES).cache()
+            state = merge_state(state, expect_or_drop(bronze, change_rules())).select(*STATE_COLUMN_NAMES).checkpoint()
         assert ids_ops(live_rows(state)) == expected
 
 
