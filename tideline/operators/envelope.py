@@ -19,14 +19,15 @@ MAX_LITERAL_TABLES = 10_000
 def included_tables(capture_tables: DataFrame, column: str = "table_name") -> list[str]:
     """Names (or topics) of the tables on the capture include list.
 
-    The list is configuration with a proven bound: it is counted first and only
-    fetched when it has at most MAX_LITERAL_TABLES entries.
+    The list is configuration with a proven bound: at most
+    MAX_LITERAL_TABLES + 1 rows are ever fetched, and more than the bound is
+    an error.
     """
     chosen = capture_tables.filter(F.col("included") & F.col(column).isNotNull()).select(column)
-    n = chosen.count()
-    if n > MAX_LITERAL_TABLES:
-        raise ValueError(f"{n} included tables; use select_tables with the DataFrame instead")
-    return sorted({r[0] for r in chosen.collect()})
+    rows = chosen.limit(MAX_LITERAL_TABLES + 1).collect()
+    if len(rows) > MAX_LITERAL_TABLES:
+        raise ValueError(f"over {MAX_LITERAL_TABLES} included tables; use select_tables with the DataFrame")
+    return sorted({r[0] for r in rows})
 
 
 def select_tables(

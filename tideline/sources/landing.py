@@ -180,7 +180,8 @@ def infer_landing_schema(records: DataFrame) -> DataFrame:
         .when(F.array_contains(k, "integer"), F.lit("BIGINT"))
         .when(F.array_contains(k, "boolean"), F.lit("BOOLEAN"))
     )
-    typed = kinds.select("path", typ.alias("type"))
+    # One row per field path: stored once so the joins below do not repeat the walk.
+    typed = kinds.select("path", typ.alias("type")).checkpoint(eager=True)
     # A path that is an object in some records and null in others is not a leaf.
     parents = typed.select(F.regexp_extract("path", r"^(.*)\.[^.]+$", 1).alias("parent")).distinct()
     typed = typed.join(parents, typed["path"] == parents["parent"], "left_anti")
