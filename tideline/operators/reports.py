@@ -71,8 +71,8 @@ def top_products_by_sales(report: DataFrame, n: int = 10) -> DataFrame:
 
 
 def normalized_name(c):
-    """Trimmed, white-space runs collapsed to one space, upper-cased."""
-    return F.upper(F.regexp_replace(F.trim(F.regexp_replace(c, r"\s+", " ")), r"^ | $", ""))
+    """White-space runs collapsed to one space, trimmed, upper-cased."""
+    return F.upper(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
 
 def product_name_variants(silver: DataFrame) -> DataFrame:

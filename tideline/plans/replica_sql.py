@@ -117,3 +117,9 @@ PUBLISH_LAYER_TABLES_SQL = """SELECT * FROM (VALUES
   ('gold', 3, 'total_sales_value', 'DOUBLE', false)
 ) AS t(layer, position, column_name, data_type, is_partition)
 WHERE (SELECT count(*) FROM capture_tables) >= 0"""
+
+PRODUCT_NAME_VARIANTS_SQL = f"""WITH {WINNERS_CTE},
+p AS (SELECT productno, count(DISTINCT productname) AS spellings,
+        count(DISTINCT upper(trim(regexp_replace(productname, '\\s+', ' ', 'g')))) AS normalized
+      FROM silver GROUP BY 1)
+SELECT * FROM p WHERE spellings > 1"""
