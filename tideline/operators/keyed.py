@@ -74,3 +74,42 @@ def min_over_greater(df: DataFrame, key: str, order: str, value: str) -> DataFra
     out = local.join(spans, [key, PART_COL])
     greater_min: Column = F.least(F.col("_local_min"), F.col("_later_ranges_min"))
     return out.select(*[c for c in df.columns], greater_min.alias("_greater_min"))
+
+
+def _prefix(df: DataFrame, key: str, order: str, values: list[str], how: str, inclusive: bool) -> DataFrame:
+    """Running max or sum of `values` per key in `order` (rows unique per key and order).
+
+    Adds `_prefix_<value>` for each value: the aggregate over the key's rows
+    up to the current one (`inclusive`) or strictly before it.
+    """
+    fn = F.max if how == "max" else F.sum
+    split = split_by_key_order(df, key, order)
+    end = Window.currentRow if inclusive else -1
+    local_w = Window.partitionBy(PART_COL, key).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    local = split.select("*", *[fn(v).over(local_w).alias(f"_local_{v}") for v in values])
+    spans = local.groupBy(key, PART_COL).agg(*[fn(v).alias(f"_span_{v}") for v in values])
+    earlier = Window.partitionBy(key).orderBy(PART_COL).rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(key, PART_COL, *[fn(f"_span_{v}").over(earlier).alias(f"_earlier_{v}") for v in values])
+    out = local.join(spans, [key, PART_COL])
+    combined = []
+    for v in values:
+        lo, ea = F.col(f"_local_{v}"), F.col(f"_earlier_{v}")
+        if how == "max":
+            combined.append(F.greatest(lo, ea).alias(f"_prefix_{v}"))
+        else:
+            combined.append(
+                F.when(lo.isNull() & ea.isNull(), F.lit(None)).otherwise(
+                    F.coalesce(lo, F.lit(0)) + F.coalesce(ea, F.lit(0))
+                ).alias(f"_prefix_{v}")
+            )
+    return out.select(*[c for c in df.columns], *combined)
+
+
+def max_before(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """Adds `_prefix_<value>`: the greatest value over the key's rows strictly before each row."""
+    return _prefix(df, key, order, [value], "max", inclusive=False)
+
+
+def running_sums(df: DataFrame, key: str, order: str, values: list[str]) -> DataFrame:
+    """Adds `_prefix_<value>` for each value: the key's running sum up to and including each row."""
+    return _prefix(df, key, order, values, "sum", inclusive=True)

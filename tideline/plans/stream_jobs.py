@@ -18,7 +18,8 @@ from tideline.operators.quality import change_rules, expect_or_drop
 from tideline.operators.changes import latest_per_key, live_rows
 from tideline.operators.reports import sales_report
 from tideline.plans.flow import BRONZE_COMMENT, GOLD_COMMENT, SILVER_COMMENT
-from tideline.plans.inputs import include_list, included_topics, read_input
+from tideline.plans.inputs import captured_bronze, include_list, included_topics, read_input
+from tideline.operators.feed import report_changes_by_file
 from tideline.schemas import (
     BRONZE_COLUMNS,
     BRONZE_SCHEMA,
@@ -162,8 +163,14 @@ def changes_per_hour_by_op(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_changes_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products whose report totals changed after each applied micro-batch of landed changes."""
-    work = new_work_dir(spark, "report_changes_feed")
+    """Products whose report totals changed after each landing file is applied, with the new totals."""
+    bronze = captured_bronze(spark, data_dir, "default", "landing_file", "EventProcessedUtcTime")
+    return report_changes_by_file(expect_or_drop(bronze, change_rules()))
+
+
+def report_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming form of the feed: report changes after each applied micro-batch."""
+    work = new_work_dir(spark, "report_changes_stream")
     feed_root = f"{work}/feed"
 
     def feed(batch_id: int, old, new) -> None:
