@@ -119,3 +119,22 @@ def test_merge_schemas_appends_new_fields():
     merged = landing.merge_schemas(envelope_schema(ROW_TYPE), seen)
     assert merged["after"].dataType.fieldNames()[-1] == "discount"
     assert merged["after"].dataType.fieldNames()[:9] == ROW_TYPE.fieldNames()
+
+
+def test_json_landing_streams_into_bronze_once(spark, scratch):
+    from tideline.schemas import BRONZE_SCHEMA
+    from tideline.streaming.bronze import ingest_landing
+
+    records = sample_records()
+    write_formats(scratch, records[:4])
+    for fmt, folder in (("jsonl", "jsonl"), ("json_array", "array")):
+        bronze, ck = f"{scratch}/bronze-{fmt}", f"{scratch}/ckpt-{fmt}"
+        ingest_landing(spark, f"{scratch}/{folder}", fmt, ["public.order_lines"], bronze, ck, run=1)
+        ingest_landing(spark, f"{scratch}/{folder}", fmt, ["public.order_lines"], bronze, ck, run=2)
+        assert spark.read.schema(BRONZE_SCHEMA).parquet(bronze).count() == 4
+    with open(f"{scratch}/jsonl/b.json", "w") as f:
+        f.write("\n".join(json.dumps(r) for r in records[4:]) + "\n")
+    ingest_landing(spark, f"{scratch}/jsonl", "jsonl", ["public.order_lines"], f"{scratch}/bronze-jsonl",
+                   f"{scratch}/ckpt-jsonl", run=3)
+    ids = sorted(r["id"] for r in spark.read.schema(BRONZE_SCHEMA).parquet(f"{scratch}/bronze-jsonl").collect())
+    assert ids == [str(i) for i in range(1, 8)]

@@ -85,3 +85,9 @@ def split_valid(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFr
     valid = flagged.filter(F.size("failed_rules") == 0).drop("failed_rules")
     rejected = flagged.filter(F.size("failed_rules") > 0)
     return valid, rejected
+
+
+def rejections_by(df: DataFrame, rules: Sequence[Rule], *keys: str) -> DataFrame:
+    """Rows failing each rule, per group of `keys` (for example the landing file); groups with none absent."""
+    failed = df.select(*keys, F.explode(failed_rules(rules)).alias("rule"))
+    return failed.groupBy(*keys, "rule").agg(F.count(F.lit(1)).alias("rejected"))

@@ -10,7 +10,8 @@ from tideline.operators import audits
 from tideline.operators.changes import latest_per_key, live_rows
 from tideline.operators.envelope import flatten_envelope, included_tables
 from tideline.operators.envelope import select_tables as _select_tables
-from tideline.operators.quality import change_rules, expect_or_drop, expectation_report as _report, split_valid
+from tideline.operators.quality import change_rules, expect_or_drop, expectation_report as _report
+from tideline.operators.quality import rejections_by, split_valid
 from tideline.plans.inputs import captured_bronze, captured_changes, read_input
 from tideline.session import new_work_dir, use_utc
 from tideline.sources.snapshot import snapshot_to_changes as _snapshot_to_changes
@@ -102,6 +103,12 @@ def quarantine_invalid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/quarantine")
 
 
+def rejected_changes_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file and quality rule: captured changes that fail the rule, to trace bad files."""
+    bronze = captured_bronze(spark, data_dir, "default", "landing_file")
+    return rejections_by(bronze, change_rules(), "landing_file")
+
+
 def select_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes of the tables on the capture include list."""
     return captured_changes(spark, data_dir).select(

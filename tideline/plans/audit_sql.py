@@ -113,3 +113,7 @@ g AS (SELECT id, bool_or(s IS NOT NULL) AS hs, bool_or(a IS NOT NULL) AS hr,
              bool_or(a IS NOT DISTINCT FROM s) AS m FROM j GROUP BY id)
 SELECT id, CASE WHEN NOT hr THEN 'missing' WHEN NOT hs THEN 'unknown' WHEN NOT m THEN 'differs' END AS status
 FROM g WHERE NOT hr OR NOT hs OR NOT m"""
+
+REJECTED_CHANGES_BY_FILE_SQL = f"""WITH {RULES_CTE.replace("after, EventEnqueuedUtcTime AS enq,", "after, EventEnqueuedUtcTime AS enq, landing_file,")},
+f AS (SELECT landing_file, unnest(list_filter(checks, lambda x: x IS NOT NULL)) AS rule FROM rules)
+SELECT landing_file, rule, count(*) AS rejected FROM f GROUP BY 1, 2"""
