@@ -288,6 +288,39 @@ def messages_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.silver()
 
 
+def topic_state(records: DataFrame, topics: list[str]) -> DataFrame:
+    """Merge state (winner per key) of the row changes in a batch of topic records."""
+    changes, _ = msg.split_non_changes(msg.decode_messages(records))
+    env = msg.changes_to_envelopes(changes.filter(F.col("topic").isin(topics)))
+    return latest_per_key(expect_or_drop(flatten_envelope(env), change_rules()))
+
+
+def compaction_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose replica rebuilt from the compacted topic differs from the replica of the full topic.
+
+    Compaction keeps the last record per key by offset, not by commit order,
+    so a change delivered late, or a delete followed by an older update, can
+    leave a compacted topic that replays to a different row. Status: `lost`
+    (live from the full topic only), `revived` (live from the compacted topic
+    only) or `stale` (live in both with different values).
+    """
+    use_utc(spark)
+    topics = included_topics(spark, data_dir)
+    records = read_input(spark, data_dir, "shop_messages")
+    full = live_rows(topic_state(records, topics))
+    compacted = live_rows(topic_state(msg.compacted_records(records), topics))
+    row = [c for c in SILVER_SCHEMA.fieldNames() if c != "id"]
+    j = full.select("id", F.struct(*row).alias("f")).join(
+        compacted.select("id", F.struct(*row).alias("c")), "id", "full_outer"
+    )
+    status = (
+        F.when(F.col("c").isNull(), F.lit("lost"))
+        .when(F.col("f").isNull(), F.lit("revived"))
+        .when(~F.col("f").eqNullSafe(F.col("c")), F.lit("stale"))
+    )
+    return j.select("id", status.alias("status")).filter(F.col("status").isNotNull())
+
+
 def replicate_all_included_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """One replica per included source table, keyed by that table's own primary key columns.
 

@@ -91,3 +91,17 @@ FROM w WHERE rn = 1 AND op <> 'd'"""
 REPLICATE_ALL_INCLUDED_TABLES_SQL = f"""WITH s AS ({SILVER_REPLICA_SQL})
 SELECT 'public.order_lines' AS table_name, '{{"id":' || id || '}}' AS key, transactionno, date, productno,
        productname, price, customerno, quantity, country, op FROM s"""
+
+COMPACTED_MESSAGES = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, key
+      ORDER BY "offset" DESC, partition DESC) AS rn FROM shop_messages WHERE key IS NOT NULL)
+    WHERE rn = 1 AND value IS NOT NULL)"""
+
+COMPACTION_REPLAY_AUDIT_SQL = f"""WITH full_r AS ({MESSAGES_TO_REPLICA_SQL}),
+comp_r AS ({MESSAGES_TO_REPLICA_SQL.replace("FROM shop_messages)", "FROM " + COMPACTED_MESSAGES + " cm)", 1)}),
+j AS (SELECT coalesce(f.id, c.id) AS id, f.id IS NOT NULL AS hf, c.id IS NOT NULL AS hc,
+        (f.transactionno, f.date, f.productno, f.productname, f.price, f.customerno, f.quantity, f.country, f.op)
+        IS NOT DISTINCT FROM
+        (c.transactionno, c.date, c.productno, c.productname, c.price, c.customerno, c.quantity, c.country, c.op) AS same
+      FROM full_r f FULL OUTER JOIN comp_r c ON f.id = c.id)
+SELECT id, CASE WHEN NOT hc THEN 'lost' WHEN NOT hf THEN 'revived' ELSE 'stale' END AS status
+FROM j WHERE NOT hc OR NOT hf OR NOT same"""

@@ -63,21 +63,27 @@ def changes_to_envelopes(changes: DataFrame) -> DataFrame:
     )
 
 
-def compact_changelog(records: DataFrame) -> DataFrame:
-    """The last record per topic and key, as log compaction keeps it; tombstoned keys dropped.
+def compacted_records(records: DataFrame) -> DataFrame:
+    """The records log compaction keeps: the last one per topic and key, tombstoned keys dropped.
 
     One partial-then-final aggregation on (topic, key): each task keeps only
     its newest record per key before the shuffle, so a hot key costs one row
-    per task.
+    per task. The result has the input's columns.
     """
+    cols = [c for c in records.columns if c not in ("topic", "key")]
     last = records.filter(F.col("key").isNotNull()).groupBy("topic", "key").agg(
-        F.max(F.struct("offset", "partition", "value")).alias("_last")
+        F.max(F.struct("offset", "partition", *[c for c in cols if c not in ("offset", "partition")])).alias("_last")
     )
-    return last.filter(F.col("_last.value").isNotNull()).select(
+    return last.filter(F.col("_last.value").isNotNull()).select("topic", "key", "_last.*").select(*records.columns)
+
+
+def compact_changelog(records: DataFrame) -> DataFrame:
+    """The topic shrunk to the last record per key, as text: (topic, key_text, offset, value_text)."""
+    return compacted_records(records).select(
         "topic",
         F.col("key").cast("string").alias("key_text"),
-        F.col("_last.offset").alias("offset"),
-        F.col("_last.value").cast("string").alias("value_text"),
+        "offset",
+        F.col("value").cast("string").alias("value_text"),
     )
 
 
