@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.functions.columns import change_key, format_iso_utc
-from tideline.operators.envelope import flatten_envelope, select_tables
+from tideline.functions.columns import change_key, format_iso_utc, source_table_name
+from tideline.operators.envelope import MAX_LITERAL_TABLES, flatten_envelope, select_tables
 from tideline.operators.quality import change_rules, expect_or_drop
 from tideline.operators.changes import latest_per_key, live_rows
 from tideline.operators.reports import sales_report
@@ -324,29 +324,35 @@ def compaction_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def replicate_all_included_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """One replica per included source table, keyed by that table's own primary key columns.
 
-    Tables come from the connector's table list (configuration, bounded); each
-    table's changes are ranked by its key and the replicas are returned
-    together, tagged with the table name and the key as JSON text.
+    Tables and key columns come from the connector's table list (configuration,
+    bounded). All tables are handled in one pass over the change log: each
+    row's key is built with its own table's key columns and the winner is
+    taken per (table, key). The key is returned as JSON text.
     """
     use_utc(spark)
     tables = read_input(spark, data_dir, "capture_tables").filter("included AND key_columns IS NOT NULL")
-    specs = [(r["table_name"], list(r["key_columns"])) for r in tables.select("table_name", "key_columns").collect()]
-    changes = read_input(spark, data_dir, "shop_changes")
-    out = None
-    for name, keys in specs:
-        part = select_tables(changes, [name])
-        parts = [F.coalesce(F.col(f"after.{k}"), F.col(f"before.{k}")).alias(k) for k in keys]
-        complete = F.lit(True)
-        for k in keys:
-            complete = complete & F.coalesce(F.col(f"after.{k}"), F.col(f"before.{k}")).isNotNull()
-        key = F.when(complete, F.to_json(F.struct(*parts)))
-        bronze = flatten_envelope(part.withColumn("_key", key), "default", "_key")
-        bronze = bronze.withColumn("id", F.col("_key")).drop("_key")
-        winners = latest_per_key(expect_or_drop(bronze, change_rules()))
-        rows = live_rows(winners).withColumnRenamed("id", "key").withColumn("table_name", F.lit(name))
-        out = rows if out is None else out.unionByName(rows)
-    if out is None:
+    specs = [(r["table_name"], list(r["key_columns"])) for r in
+             tables.select("table_name", "key_columns").limit(MAX_LITERAL_TABLES + 1).collect()]
+    if not specs:
         return spark.createDataFrame([], "table_name string, key string")
-    return out.select("table_name", "key", *[c for c in SILVER_SCHEMA.fieldNames() if c not in ("id",)])
-
-
+    if len(specs) > MAX_LITERAL_TABLES:
+        raise ValueError(f"over {MAX_LITERAL_TABLES} included tables")
+    name = source_table_name()
+    key = None
+    for table, keys in specs:
+        parts = [F.coalesce(F.col(f"after.{k}"), F.col(f"before.{k}")) for k in keys]
+        complete = F.lit(True)
+        for p in parts:
+            complete = complete & p.isNotNull()
+        json_key = F.when(complete, F.to_json(F.struct(*[p.alias(k) for p, k in zip(parts, keys)])))
+        key = (F.when(name == table, json_key) if key is None else key.when(name == table, json_key))
+    changes = select_tables(read_input(spark, data_dir, "shop_changes"), [t for t, _ in specs])
+    keyed = changes.withColumn("_key", key).withColumn("_table", name)
+    bronze = flatten_envelope(keyed, "default", "_key", "_table")
+    bronze = bronze.withColumn("id", F.to_json(F.struct(F.col("_table").alias("t"), F.col("_key").alias("k"))))
+    winners = latest_per_key(expect_or_drop(bronze.drop("_key", "_table"), change_rules()))
+    rows = live_rows(winners).withColumn("_tk", F.from_json("id", "t string, k string"))
+    return rows.select(
+        F.col("_tk.t").alias("table_name"), F.col("_tk.k").alias("key"),
+        *[c for c in SILVER_SCHEMA.fieldNames() if c != "id"],
+    )
