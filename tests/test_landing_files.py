@@ -138,3 +138,40 @@ def test_json_landing_streams_into_bronze_once(spark, scratch):
                    f"{scratch}/ckpt-jsonl", run=3)
     ids = sorted(r["id"] for r in spark.read.schema(BRONZE_SCHEMA).parquet(f"{scratch}/bronze-jsonl").collect())
     assert ids == [str(i) for i in range(1, 8)]
+
+
+def test_bad_json_records_in_files(spark, scratch):
+    from tideline.schemas import BRONZE_SCHEMA
+    from tideline.streaming.bronze import ingest_landing, ingest_log
+
+    recs = sample_records()
+    mistyped = json.dumps(dict(recs[1], after=dict(recs[1]["after"], transactionno="C12")))
+    # Made-up damaged input: a mistyped number, a truncated record and a record without op.
+    lines = [json.dumps(recs[0]), mistyped, json.dumps(recs[2])[:50], json.dumps({k: v for k, v in recs[3].items() if k != "op"})]
+    os.makedirs(f"{scratch}/jsonl")
+    with open(f"{scratch}/jsonl/a.json", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    os.makedirs(f"{scratch}/array")
+    with open(f"{scratch}/array/a.json", "w") as f:
+        f.write("[" + json.dumps(recs[0]) + ",\n" + mistyped + "]\n")
+    arr = landing.read_landing(spark, f"{scratch}/array", "json_array")
+    assert sorted((r["after"]["id"], r["after"]["transactionno"]) for r in arr.collect()) == [(1, 581492), (2, None)]
+    ingest_landing(spark, f"{scratch}/jsonl", "jsonl", ["public.order_lines"], f"{scratch}/bronze", f"{scratch}/ck")
+    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(f"{scratch}/bronze")
+    assert sorted((r["id"], r["transactionno"]) for r in bronze.collect()) == [("1", 581492), ("2", None)]
+    (log,) = ingest_log(spark, f"{scratch}/ck").collect()
+    assert (log["rows"], log["no_op"]) == (2, 2)
+
+
+def test_new_source_column_is_picked_up_at_restart(spark, scratch):
+    from tideline.sources.landing import files_schema
+
+    recs = sample_records()
+    os.makedirs(f"{scratch}/jsonl")
+    with open(f"{scratch}/jsonl/a.json", "w") as f:
+        f.write(json.dumps(dict(recs[0], after=dict(recs[0]["after"], gift_wrap=True))) + "\n")
+    seen = files_schema(spark, f"{scratch}/jsonl", "jsonl")
+    merged = landing.merge_schemas(envelope_schema(ROW_TYPE), seen)
+    assert "gift_wrap" in merged["after"].dataType.fieldNames()
+    df = landing.read_landing(spark, f"{scratch}/jsonl", "jsonl", evolve=True)
+    assert df.select("after.gift_wrap").collect()[0][0] is True

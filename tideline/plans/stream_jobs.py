@@ -31,6 +31,7 @@ from tideline.schemas import (
 )
 from tideline.session import new_work_dir, use_utc
 from tideline.sources import messages as msg
+from tideline.sources.landing import land_changes
 from tideline.streaming.bronze import start_bronze_stream
 from tideline.streaming.counts import start_hourly_counts
 from tideline.streaming.replica import ReplicaMerge, ReplicaStore, report_changes, start_replica_stream
@@ -242,12 +243,7 @@ def topic_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     env = msg.changes_to_envelopes(kept).withColumn(
         "EventProcessedUtcTime", format_iso_utc(F.current_timestamp())
     )
-    q = (
-        env.writeStream.format("json").option("path", f"{work}/landing")
-        .option("checkpointLocation", f"{work}/checkpoints/landing")
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
+    land_changes(env, f"{work}/landing", f"{work}/checkpoints/landing").awaitTermination()
     schema = T.StructType(
         JSON_LANDING_SCHEMA.fields
         + [T.StructField("topic", T.StringType()), T.StructField("offset", T.LongType()),

@@ -38,17 +38,23 @@ def read_landing(
     schema: T.StructType | None = None,
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
+    evolve: bool = False,
 ) -> DataFrame:
     """Read a landing folder with a declared schema, as a batch or as a file stream.
 
     Every file is read once by a stream: the checkpoint of the query that
     consumes this DataFrame records the files already taken. The source file
-    of each row is available as `_metadata.file_path`.
+    of each row is available as `_metadata.file_path`. With `evolve`, fields
+    found in the files but not declared are added to the schema; a stream
+    started (or restarted) this way reads a new source column for new
+    records and null for older ones, while declared types never change.
     """
     if fmt not in LANDING_FORMATS:
         raise ValueError(f"unknown landing format {fmt!r}; expected one of {LANDING_FORMATS}")
     if schema is None:
         schema = LANDED_ENVELOPE_SCHEMA if fmt == "parquet" else JSON_LANDING_SCHEMA
+    if evolve:
+        schema = merge_schemas(schema, files_schema(spark, path, fmt))
     reader = spark.readStream if streaming else spark.read
     # Landing zones nest files by date and hour; every file below the folder counts.
     reader = reader.schema(schema).option("recursiveFileLookup", "true")
@@ -59,6 +65,29 @@ def read_landing(
     return reader.option("mode", "PERMISSIVE").option("multiLine", fmt == "json_array").json(path)
 
 
+def files_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
+    """Schema of the files in a landing folder, merged over all files (a distributed inference)."""
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if fmt == "parquet":
+        return reader.option("mergeSchema", "true").parquet(path).schema
+    return reader.option("multiLine", fmt == "json_array").json(path).schema
+
+
+def land_changes(
+    envelopes: DataFrame, path: str, checkpoint: str, fmt: str = "json", trigger: dict | None = None
+):
+    """Write a stream of change envelopes to a landing folder, each record once (file sink + checkpoint).
+
+    `fmt` is `json` (one envelope per line) or `parquet`. Returns the started query.
+    """
+    if fmt not in ("json", "parquet"):
+        raise ValueError("landing files are written as json lines or parquet")
+    return (
+        envelopes.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True})).start()
+    )
+
+
 def landing_records(lines: DataFrame) -> DataFrame:
     """Records of landing files given as text lines: (file_path, line_no, record).
 

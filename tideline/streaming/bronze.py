@@ -30,9 +30,18 @@ def start_bronze_stream(
     delete_mode: str = "default",
     trigger: dict | None = None,
     name: str | None = None,
+    require_op: bool = False,
 ) -> StreamingQuery:
-    """Append captured changes from a streaming landing DataFrame to bronze, laid out by country."""
-    bronze = flatten_envelope(select_tables(landing, include), delete_mode).select(*BRONZE_COLUMN_NAMES)
+    """Append captured changes from a streaming landing DataFrame to bronze, laid out by country.
+
+    With `require_op`, records without an operation (truncated or malformed
+    JSON records read as all-null rows) are kept out of bronze; the ingest
+    log counts them per file.
+    """
+    captured = select_tables(landing, include)
+    if require_op:
+        captured = captured.filter(F.col("op").isNotNull())
+    bronze = flatten_envelope(captured, delete_mode).select(*BRONZE_COLUMN_NAMES)
     w = (
         bronze.writeStream.format("parquet")
         .option("path", bronze_path)
@@ -53,22 +62,30 @@ def start_ingest_log(
     checkpoint: str,
     run: int,
     trigger: dict | None = None,
+    require_op: bool = False,
 ) -> StreamingQuery:
-    """Record, per micro-batch, how many captured rows each landing file gave, and in which run.
+    """Record, per micro-batch, how many rows each landing file gave bronze, and in which run.
+
+    `rows` counts the rows appended to bronze (same filter as the bronze
+    stream); `no_op` counts records without an operation.
 
     Each batch overwrites its own folder `batch=<id>`, so a retried batch
     rewrites the same rows instead of adding to them.
     """
     names = list(include)
+    captured = source_table_name().isin(names)
+    if require_op:
+        captured = captured & F.col("op").isNotNull()
     rows = landing.select(
         F.col("_metadata.file_path").alias("file_path"),
-        source_table_name().isin(names).alias("captured"),
+        F.coalesce(captured, F.lit(False)).alias("captured"),
+        F.col("op").isNull().alias("no_op"),
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("file_path").agg(F.count_if("captured").alias("rows")).withColumn(
-            "run", F.lit(run)
-        )
+        counts = batch.groupBy("file_path").agg(
+            F.count_if("captured").alias("rows"), F.count_if("no_op").alias("no_op")
+        ).withColumn("run", F.lit(run))
         counts.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
 
     return (
@@ -92,15 +109,23 @@ def ingest_landing(
     """Take every landing file not yet ingested into bronze, then stop (one run of the ingest).
 
     A restart with the same checkpoint takes only files that landed since.
+    JSON landing is read with the declared schema widened by fields found in
+    the files at start, so a column the source added is picked up at the next
+    restart; bronze keeps its declared columns. JSON records without an
+    operation are kept out of bronze and counted in the ingest log.
     """
     names = list(include)
+    evolve = fmt != "parquet"
     q1 = start_bronze_stream(
-        read_landing(spark, landing_dir, fmt, streaming=True, max_files_per_trigger=max_files_per_trigger),
-        names, bronze_path, f"{checkpoint_dir}/bronze",
+        read_landing(spark, landing_dir, fmt, streaming=True, max_files_per_trigger=max_files_per_trigger,
+                     evolve=evolve),
+        names, bronze_path, f"{checkpoint_dir}/bronze", require_op=fmt != "parquet",
     )
     q2 = start_ingest_log(
-        read_landing(spark, landing_dir, fmt, streaming=True, max_files_per_trigger=max_files_per_trigger),
+        read_landing(spark, landing_dir, fmt, streaming=True, max_files_per_trigger=max_files_per_trigger,
+                     evolve=evolve),
         names, f"{checkpoint_dir}/ingest_log", f"{checkpoint_dir}/ingest_log_ckpt", run,
+        require_op=fmt != "parquet",
     )
     q1.awaitTermination()
     q2.awaitTermination()
