@@ -34,3 +34,23 @@ def test_winner_per_key_is_a_partial_then_final_aggregate(spark, sf_small):
     # Each task reduces its rows to one per key before the shuffle (hot keys included).
     assert plan.count("partial_max") >= 1 or "SortAggregate" in plan
     assert "Window" not in plan
+
+
+def test_catalog_helpers(spark, scratch):
+    from tideline.operators.envelope import exclude_columns
+    from tideline.schemas import GOLD_COLUMNS
+    from tideline.tables import describe_published, preview_table, publish_table, stage_temporary
+
+    rows = [(i, i * 2, float(i)) for i in range(150)]
+    df = spark.createDataFrame(rows, "productno long, total_quantity_sold long, total_sales_value double")
+    df.write.parquet(f"{scratch}/gold")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS catalog_test LOCATION '{scratch}/db'")
+    publish_table(spark, "catalog_test.gold", f"{scratch}/gold", GOLD_COLUMNS, None, "test report",
+                  {"quality": "gold"})
+    assert preview_table(spark, "catalog_test.gold", 100).count() == 100
+    props = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES catalog_test.gold").collect()}
+    assert props["quality"] == "gold"
+    described = [tuple(r) for r in describe_published(spark, {"gold": "catalog_test.gold"}).collect()]
+    assert described[0] == ("gold", 1, "productno", "BIGINT", False)
+    staged = stage_temporary(exclude_columns(df, "total_sales_value"), "staged_report")
+    assert spark.table("staged_report").columns == ["productno", "total_quantity_sold"] == staged.columns

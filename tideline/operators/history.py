@@ -24,10 +24,6 @@ def replica_as_of(valid: DataFrame, instant) -> DataFrame:
     return live_rows(latest_per_key(valid.filter(F.col("operation_date") <= F.lit(instant))))
 
 
-def state_as_of(valid: DataFrame, instant) -> DataFrame:
-    return latest_per_key(valid.filter(F.col("operation_date") <= F.lit(instant)))
-
-
 def _after_values(w: str, deleted):
     """Silver-typed after values from a winner struct column, null when deleted."""
     cols = []

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.operators.changes import latest_per_key, live_rows
+from tideline.operators.changes import apply_changes, latest_per_key
 from tideline.operators.quality import change_rules, expect_or_drop
 from tideline.operators.reports import (
     product_name_variants as _product_name_variants,
@@ -36,7 +36,8 @@ def merge_state_of(spark: SparkSession, data_dir: str, delete_mode: str = "defau
 
 def replica(spark: SparkSession, data_dir: str, delete_mode: str = "default") -> DataFrame:
     """The current replica (silver columns) computed from the landed changes, nothing written."""
-    return live_rows(merge_state_of(spark, data_dir, delete_mode))
+    bronze = captured_bronze(spark, data_dir, delete_mode)
+    return apply_changes(expect_or_drop(bronze, change_rules(delete_mode)))
 
 
 def cdc_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:

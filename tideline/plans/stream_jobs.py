@@ -35,7 +35,7 @@ from tideline.sources.landing import land_changes
 from tideline.streaming.bronze import start_bronze_stream
 from tideline.streaming.counts import start_hourly_counts
 from tideline.streaming.replica import ReplicaMerge, ReplicaStore, report_changes, start_replica_stream
-from tideline.tables import publish_table, read_layer, version_path, committed_versions
+from tideline.tables import committed_versions, publish_table, read_layer, read_table_stream, version_path
 
 # Bronze files per silver micro-batch when the replica stream catches up on a backlog.
 SILVER_FILES_PER_BATCH = 64
@@ -90,10 +90,7 @@ def run_stream_flow(
         store, refresh_gold=refresh_gold, quarantine_path=f"{work}/quarantine",
         on_publish=CatalogPublisher(spark, store, database), feed=feed,
     )
-    bronze_stream = (
-        spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", SILVER_FILES_PER_BATCH)
-        .parquet(f"{work}/bronze")
-    )
+    bronze_stream = read_table_stream(spark, f"{work}/bronze", BRONZE_SCHEMA, SILVER_FILES_PER_BATCH)
     start_replica_stream(bronze_stream, merge, f"{work}/checkpoints/silver").awaitTermination()
     return store
 

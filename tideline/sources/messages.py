@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import epoch_ms_to_timestamp, format_iso_utc, is_json_object
-from tideline.operators.envelope import flatten_envelope
 from tideline.schemas import MESSAGE_VALUE_SCHEMA
 
 HEARTBEAT_PREFIX = "__capture-heartbeat."
@@ -126,9 +125,3 @@ def heartbeat_gaps(records: DataFrame, gap_ms: int = 15_000, bucket_ms: int = 86
         epoch_ms_to_timestamp("t").alias("gap_end"),
         (F.col("t") - F.col("prev")).alias("gap_ms"),
     )
-
-
-def message_bronze(changes_env: DataFrame, delete_mode: str = "default") -> DataFrame:
-    """Envelopes from the topic flattened to bronze columns (enqueue time from the record)."""
-    return flatten_envelope(changes_env, delete_mode)
-

@@ -165,11 +165,3 @@ def read_layer(spark: SparkSession, path: str, schema) -> DataFrame:
     back in place.
     """
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_columns_in_order(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(n) for n in names])
