@@ -54,3 +54,12 @@ def test_catalog_helpers(spark, scratch):
     assert described[0] == ("gold", 1, "productno", "BIGINT", False)
     staged = stage_temporary(exclude_columns(df, "total_sales_value"), "staged_report")
     assert spark.table("staged_report").columns == ["productno", "total_quantity_sold"] == staged.columns
+
+
+def test_recommended_settings_leave_explicit_values(spark):
+    from tideline.session import apply_recommended_settings
+
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    apply_recommended_settings(spark)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == before
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"

@@ -38,3 +38,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tideline/{job}/{uuid.uuid4().hex}"
+
+
+# Settings the jobs are designed around. Adaptive execution sizes shuffles and
+# joins at run time: it coalesces small partitions, splits skewed join
+# partitions, and broadcasts a join side only when its measured size is under
+# the threshold. Partition sizes target ~256 MB so tasks fit executor memory.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_recommended_settings(spark: SparkSession) -> dict[str, str]:
+    """Set each recommended setting the session leaves unset; returns what was set."""
+    changed = {}
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None or key == "spark.sql.session.timeZone":
+            spark.conf.set(key, value)
+            changed[key] = value
+    return changed
