@@ -38,7 +38,7 @@ from tideline.streaming.replica import ReplicaMerge, ReplicaStore, report_change
 from tideline.tables import committed_versions, publish_table, read_layer, read_table_stream, version_path
 
 # Bronze files per silver micro-batch when the replica stream catches up on a backlog.
-SILVER_FILES_PER_BATCH = 64
+SILVER_FILES_PER_BATCH = 256
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:

@@ -31,6 +31,7 @@ def start_bronze_stream(
     trigger: dict | None = None,
     name: str | None = None,
     require_op: bool = False,
+    spread: int = 4,
 ) -> StreamingQuery:
     """Append captured changes from a streaming landing DataFrame to bronze, laid out by country.
 
@@ -42,6 +43,12 @@ def start_bronze_stream(
     if require_op:
         captured = captured.filter(F.col("op").isNotNull())
     bronze = flatten_envelope(captured, delete_mode).select(*BRONZE_COLUMN_NAMES)
+    # Adaptive rebalancing does not run inside streaming queries, so each
+    # micro-batch is spread over (country, key hash modulo `spread`): every
+    # country gets at most `spread` files per batch however many tasks read
+    # the landing files, and a dominant country is still written by `spread`
+    # tasks.
+    bronze = bronze.repartition(F.col("country"), F.pmod(F.hash("id"), F.lit(spread)))
     w = (
         bronze.writeStream.format("parquet")
         .option("path", bronze_path)
