@@ -68,22 +68,35 @@ def late_arrivals(valid: DataFrame) -> DataFrame:
     )
 
 
-def deduplicate_envelopes(changes: DataFrame) -> DataFrame:
-    """One row per distinct change (before, after, source, op), with first arrival and copy count."""
-    g = changes.groupBy("before", "after", "source", "op").agg(
-        F.min("EventEnqueuedUtcTime").alias("first_enqueued"), F.count(F.lit(1)).alias("copies")
+def distinct_changes(changes: DataFrame) -> DataFrame:
+    """One envelope per distinct change (before, after, source, op), with first arrival and copy count.
+
+    Transport fields are ignored; `EventEnqueuedUtcTime` becomes the earliest
+    among the copies.
+    """
+    return changes.groupBy("before", "after", "source", "op").agg(
+        F.min("EventEnqueuedUtcTime").alias("EventEnqueuedUtcTime"), F.count(F.lit(1)).alias("copies")
     )
-    return g.select(
+
+
+def deduplication_report(distinct: DataFrame) -> DataFrame:
+    """Key, operation, origin and copy count of each distinct change."""
+    return distinct.select(
         change_key().alias("id"),
         "op",
         F.col("source.table").alias("source_table"),
         F.col("source.ts_ms").alias("source_ts_ms"),
         F.col("source.lsn").alias("lsn"),
-        "first_enqueued",
+        F.col("EventEnqueuedUtcTime").alias("first_enqueued"),
         "copies",
     )
 
 
+def deduplicate_envelopes(changes: DataFrame) -> DataFrame:
+    """One row per distinct change, with first arrival and number of copies."""
+    return deduplication_report(distinct_changes(changes))
+
+
 def changes_by_table_and_op(changes: DataFrame) -> DataFrame:
     """Changes and distinct keys per source table and operation."""
     return changes.groupBy(F.col("source.table").alias("source_table"), "op").agg(

@@ -44,17 +44,16 @@ def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redelivered copies collapsed to one change with first arrival and copy count.
 
-    The first copy of every captured change is also written as a deduplicated
-    bronze, laid out by country.
+    The distinct changes are aggregated once and stored; the report and a
+    deduplicated bronze (first copy of every captured change, laid out by
+    country) are both read from that table.
     """
-    changes = changes_table(spark, data_dir)
-    out = audits.deduplicate_envelopes(changes)
-    first = changes.groupBy("before", "after", "source", "op").agg(
-        F.min("EventEnqueuedUtcTime").alias("EventEnqueuedUtcTime")
-    )
-    captured = _select_tables(first, included_tables(read_input(spark, data_dir, "capture_tables")))
-    write_partitioned(flatten_envelope(captured), f"{new_work_dir(spark, 'deduplicated_bronze')}/bronze")
-    return out
+    work = new_work_dir(spark, "deduplicate_envelopes")
+    audits.distinct_changes(changes_table(spark, data_dir)).write.mode("overwrite").parquet(f"{work}/changes")
+    stored = spark.read.parquet(f"{work}/changes")
+    captured = _select_tables(stored, included_tables(read_input(spark, data_dir, "capture_tables")))
+    write_partitioned(flatten_envelope(captured), f"{work}/bronze")
+    return audits.deduplication_report(stored)
 
 
 def changes_by_table_and_op(spark: SparkSession, data_dir: str) -> DataFrame:
