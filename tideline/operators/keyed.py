@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideline.session import ensure_checkpoint_dir
+
 PART_COL = "_range"
 
 
@@ -26,6 +28,7 @@ def split_by_key_order(df: DataFrame, key: str, order: str, parts: int | None =
     use, including recomputation after a lost executor, sees the same ranges.
     """
     n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = df.repartitionByRange(n, F.col(key), F.col(order)).withColumn(PART_COL, F.spark_partition_id())
     return tagged.checkpoint(eager=True)
 

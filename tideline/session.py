@@ -35,6 +35,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make `DataFrame.checkpoint()` write under the session's shared checkpoint folder.
+
+    The SparkContext only picks `spark.checkpoint.dir` up at start; when the
+    setting came later, the context is pointed at it here. Returns the folder.
+    """
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tideline/{job}/{uuid.uuid4().hex}"

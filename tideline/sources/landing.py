@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from tideline.functions.columns import is_json_object
 from tideline.schemas import JSON_LANDING_SCHEMA, LANDED_ENVELOPE_SCHEMA
+from tideline.session import ensure_checkpoint_dir
 
 LANDING_FORMATS = ("parquet", "jsonl", "json_array")
 
@@ -210,6 +211,7 @@ def infer_landing_schema(records: DataFrame) -> DataFrame:
         .when(F.array_contains(k, "boolean"), F.lit("BOOLEAN"))
     )
     # One row per field path: stored once so the joins below do not repeat the walk.
+    ensure_checkpoint_dir(records.sparkSession)
     typed = kinds.select("path", typ.alias("type")).checkpoint(eager=True)
     # A path that is an object in some records and null in others is not a leaf.
     parents = typed.select(F.regexp_extract("path", r"^(.*)\.[^.]+$", 1).alias("parent")).distinct()
