@@ -77,3 +77,40 @@ w AS (SELECT *, row_number() OVER (PARTITION BY key {RANK_ORDER}) AS rn FROM v)
 SELECT after.productno AS productno, CAST(sum(after.quantity) AS BIGINT) AS total_quantity_sold,
        sum(after.price * after.quantity) AS total_sales_value
 FROM w WHERE rn = 1 AND op <> 'd' GROUP BY 1"""
+
+# Leaf values of every readable record: (file_path, line_no, path, JSON type).
+LEAVES_CTE = RECORDS_CTE + """,
+t AS (SELECT j.file_path, j.line_no, substr(jt.fullkey, 3) AS path, jt.type
+      FROM j, json_tree(j.js) AS jt WHERE jt.fullkey <> '$' AND jt.type <> 'OBJECT')"""
+
+INFER_LANDING_SCHEMA_SQL = f"""WITH {LEAVES_CTE},
+k AS (SELECT path, bool_or(type IN ('VARCHAR', 'ARRAY')) AS s, bool_or(type = 'DOUBLE') AS d,
+             bool_or(type IN ('BIGINT', 'UBIGINT')) AS i, bool_or(type = 'BOOLEAN') AS b
+      FROM t GROUP BY path),
+typed AS (SELECT path, CASE WHEN s THEN 'STRING' WHEN d THEN 'DOUBLE' WHEN i THEN 'BIGINT'
+                            WHEN b THEN 'BOOLEAN' END AS type FROM k),
+parents AS (SELECT DISTINCT regexp_extract(path, '^(.*)\\.[^.]+$', 1) AS parent FROM typed),
+leaves AS (SELECT * FROM typed WHERE path NOT IN (SELECT parent FROM parents))
+SELECT l.path, coalesce(l.type, CASE WHEN l.path LIKE '%.%' THEN a.type END, 'STRING') AS type
+FROM leaves l LEFT JOIN leaves a ON a.path = 'after.' || regexp_replace(l.path, '^[^.]+\\.', '')"""
+
+# Declared leaf types of the landing envelope.
+DECLARED_LEAVES = (
+    [(f"{side}.{name}", typ) for side in ("before", "after") for name, typ in (
+        ("id", "BIGINT"), ("transactionno", "BIGINT"), ("date", "STRING"), ("productno", "BIGINT"),
+        ("productname", "STRING"), ("price", "DOUBLE"), ("quantity", "BIGINT"), ("customerno", "BIGINT"),
+        ("country", "STRING"))]
+    + [(f"source.{name}", "STRING") for name in ("version", "connector", "name", "snapshot", "db", "schema", "table")]
+    + [(f"source.{name}", "BIGINT") for name in ("ts_ms", "txId", "lsn", "xmin")]
+    + [("op", "STRING"), ("transaction", "STRING"), ("EventProcessedUtcTime", "STRING"),
+       ("EventEnqueuedUtcTime", "STRING"), ("ts_ms", "BIGINT"), ("PartitionId", "BIGINT")]
+)
+
+SCHEMA_DRIFT_SQL = f"""WITH {LEAVES_CTE},
+decl(path, dtype) AS (VALUES {", ".join(f"('{p}', '{t}')" for p, t in DECLARED_LEAVES)}),
+x AS (SELECT t.file_path, t.path, CASE
+        WHEN decl.dtype IS NULL AND NOT (t.path IN ('before', 'after', 'source') AND t.type = 'NULL') THEN 'new_field'
+        WHEN decl.dtype IN ('BIGINT', 'DOUBLE') AND t.type = 'VARCHAR' THEN 'type_mismatch'
+        WHEN decl.dtype = 'STRING' AND t.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'type_mismatch' END AS issue
+      FROM t LEFT JOIN decl ON decl.path = t.path)
+SELECT file_path, path, issue, count(*) AS records FROM x WHERE issue IS NOT NULL GROUP BY 1, 2, 3"""

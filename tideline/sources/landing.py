@@ -18,9 +18,6 @@ null while the rest of its record survives.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,48 +135,57 @@ def split_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 KIND_SCHEMA = "file_path string, path string, kind string, records bigint"
 
 
-def _walk(prefix: str, value, out: dict) -> None:
-    if isinstance(value, dict):
-        for k, v in value.items():
-            _walk(f"{prefix}.{k}" if prefix else k, v, out)
-        return
-    if value is None:
-        kind = "null"
-    elif isinstance(value, bool):
-        kind = "boolean"
-    elif isinstance(value, int):
-        kind = "integer"
-    elif isinstance(value, float):
-        kind = "fraction"
-    elif isinstance(value, str):
-        kind = "text"
-    else:
-        kind = "array"
-    out[(prefix, kind)] = 1
-
-
-def _leaf_kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per Arrow batch: (file, leaf path, JSON kind, records) counts. Pre-aggregated per batch."""
-    import json
-
-    for pdf in batches:
-        counts: dict = {}
-        for fp, rec in zip(pdf["file_path"], pdf["record"]):
-            try:
-                obj = json.loads(rec)
-            except ValueError:
-                continue
-            if not isinstance(obj, dict):
-                continue
-            leaves: dict = {}
-            _walk("", obj, leaves)
-            for path, kind in leaves:
-                key = (fp, path, kind)
-                counts[key] = counts.get(key, 0) + 1
-        yield pd.DataFrame(
-            [(f, p, k, n) for (f, p, k), n in counts.items()],
-            columns=["file_path", "path", "kind", "records"],
-        )
+def _leaf_kinds_fn():
+    """The per-batch walker for `mapInPandas`.
+
+    Built inside a function so it is shipped to the Python workers by value
+    and needs nothing of this package installed there.
+    """
+
+    def leaf_kinds_of_batches(batches):
+        import json
+
+        import pandas as pd
+
+        def walk(prefix, value, out):
+            if isinstance(value, dict):
+                for k, v in value.items():
+                    walk(f"{prefix}.{k}" if prefix else k, v, out)
+                return
+            if value is None:
+                kind = "null"
+            elif isinstance(value, bool):
+                kind = "boolean"
+            elif isinstance(value, int):
+                kind = "integer"
+            elif isinstance(value, float):
+                kind = "fraction"
+            elif isinstance(value, str):
+                kind = "text"
+            else:
+                kind = "array"
+            out[(prefix, kind)] = 1
+
+        for pdf in batches:
+            counts: dict = {}
+            for fp, rec in zip(pdf["file_path"], pdf["record"]):
+                try:
+                    obj = json.loads(rec)
+                except ValueError:
+                    continue
+                if not isinstance(obj, dict):
+                    continue
+                leaves: dict = {}
+                walk("", obj, leaves)
+                for path, kind in leaves:
+                    key = (fp, path, kind)
+                    counts[key] = counts.get(key, 0) + 1
+            yield pd.DataFrame(
+                [(f, p, k, n) for (f, p, k), n in counts.items()],
+                columns=["file_path", "path", "kind", "records"],
+            )
+
+    return leaf_kinds_of_batches
 
 
 def leaf_kinds(records: DataFrame) -> DataFrame:
@@ -190,7 +196,7 @@ def leaf_kinds(records: DataFrame) -> DataFrame:
     tasks and emits pre-aggregated counts, which Spark sums per group.
     """
     readable = records.filter(is_json_object("record")).select("file_path", "record")
-    return readable.mapInPandas(_leaf_kinds, KIND_SCHEMA).groupBy("file_path", "path", "kind").agg(
+    return readable.mapInPandas(_leaf_kinds_fn(), KIND_SCHEMA).groupBy("file_path", "path", "kind").agg(
         F.sum("records").alias("records")
     )
 
