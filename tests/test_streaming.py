@@ -133,3 +133,14 @@ def test_continuous_flow_refreshes_the_report_as_files_land(spark, scratch):
         qs.stop()
     assert rows_of(store.silver()) == rows_of(batch_replica(spark, files))
     assert rows_of(store.gold()) == [(10, 36, 90.0)]
+
+
+def test_rule_counts_are_stored_per_batch(spark, scratch):
+    store = ReplicaStore(spark, f"{scratch}/replica")
+    merge = ReplicaMerge(store, quarantine_path=f"{scratch}/quarantine")
+    batch = flatten_envelope(changes_df(spark, [envelope("c", 1, 1), envelope("u", 1, 2, after=row(1, price=None))]))
+    merge(batch.select(*BRONZE_SCHEMA.fieldNames()), 0)
+    counts = {r["rule"]: (r["checked"], r["failed"]) for r in spark.read.parquet(f"{scratch}/quarantine_counts").collect()}
+    assert counts["valid_price"] == (2, 1) and counts["valid_id"] == (2, 0)
+    (rejected,) = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert list(rejected["failed_rules"]) == ["valid_price"]

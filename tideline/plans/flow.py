@@ -49,6 +49,11 @@ class FlowTables:
     def gold_root(self) -> str:
         return f"{self.work_dir}/gold"
 
+    @property
+    def expectations_root(self) -> str:
+        """Rule failure counts of each silver build (one row per rule)."""
+        return f"{self.work_dir}/expectations"
+
     def name(self, layer: str) -> str:
         return f"{self.database}.{layer}{self.suffix}"
 
@@ -87,6 +92,11 @@ def build_silver(
     path = version_path(tables.silver_root, version)
     write_partitioned(silver, path, "country", "overwrite")
     tables.rejected = dict(obs.get)
+    counts = [(name, tables.rejected["checked"], tables.rejected[name], tables.rejected["rejected"])
+              for name, _ in rules]
+    spark.createDataFrame(counts, "rule string, checked long, failed long, rejected long").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(version_path(tables.expectations_root, version))
     return path
 
 

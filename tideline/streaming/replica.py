@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline.operators.changes import STATE_COLUMN_NAMES, live_rows, merge_state
-from tideline.operators.quality import change_rules, split_valid
+from tideline.operators.quality import change_rules, expectation_report, split_valid
 from tideline.operators.reports import sales_report
 from tideline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from tideline.tables import committed, committed_versions, read_layer, version_path, write_partitioned
@@ -92,6 +92,8 @@ class ReplicaStore:
 class ReplicaMerge:
     """`foreachBatch` callable that merges each batch of bronze changes into the store.
 
+    Rejected changes of each batch go to `quarantine_path/batch=<id>` with the
+    rules they failed, and per-rule counts to `<quarantine_path>_counts`.
     `refresh_gold` recomputes the report after each batch; `on_publish(version)`
     is called once a version is complete (to point catalog tables at it), and
     `feed(batch_id, old_gold, new_gold)` receives the report before and after.
@@ -122,6 +124,9 @@ class ReplicaMerge:
             valid, rejected = split_valid(changes, self.rules)
             if self.quarantine_path:
                 rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
+                expectation_report(changes, self.rules).write.mode("overwrite").parquet(
+                    f"{self.quarantine_path}_counts/batch={batch_id}"
+                )
             prev = s.state(s.latest(s.state_root, below=version))
             new_state = merge_state(prev, valid).select(*STATE_COLUMN_NAMES)
             # Written as it comes out of the merge: untouched rows keep their
