@@ -144,3 +144,28 @@ def test_rule_counts_are_stored_per_batch(spark, scratch):
     assert counts["valid_price"] == (2, 1) and counts["valid_id"] == (2, 0)
     (rejected,) = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert list(rejected["failed_rules"]) == ["valid_price"]
+
+
+def test_failure_between_write_and_commit_leaves_no_duplicates(spark, scratch):
+    from tideline.streaming.flow import start_flow
+
+    files = log_events()
+    land(spark, f"{scratch}/landing", files)
+    work = f"{scratch}/work"
+    qb, qs, store = start_flow(spark, f"{scratch}/landing", "parquet", INCLUDE, work, files_per_batch=2)
+    qb.awaitTermination()
+    qs.awaitTermination()
+    bronze_rows = spark.read.schema(BRONZE_SCHEMA).parquet(f"{work}/bronze").count()
+    silver = rows_of(store.silver())
+    # Simulate a crash after the last batch wrote its output but before its commit was recorded.
+    for query in ("bronze", "silver"):
+        commits = f"{work}/checkpoints/{query}/commits"
+        last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+        os.remove(f"{commits}/{last}")
+        if os.path.exists(f"{commits}/.{last}.crc"):
+            os.remove(f"{commits}/.{last}.crc")
+    qb, qs, store = start_flow(spark, f"{scratch}/landing", "parquet", INCLUDE, work, files_per_batch=2)
+    qb.awaitTermination()
+    qs.awaitTermination()
+    assert spark.read.schema(BRONZE_SCHEMA).parquet(f"{work}/bronze").count() == bronze_rows == 10
+    assert rows_of(store.silver()) == silver == rows_of(batch_replica(spark, files))
