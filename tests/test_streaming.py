@@ -169,3 +169,18 @@ def test_failure_between_write_and_commit_leaves_no_duplicates(spark, scratch):
     qs.awaitTermination()
     assert spark.read.schema(BRONZE_SCHEMA).parquet(f"{work}/bronze").count() == bronze_rows == 10
     assert rows_of(store.silver()) == silver == rows_of(batch_replica(spark, files))
+
+
+def test_full_refresh_switches_layers_and_recomputes_gold(spark, sf_small):
+    from tideline.plans import replica_jobs, stream_jobs
+
+    rebuilt = stream_jobs.full_refresh_rebuild(spark, sf_small)
+    locations = {
+        layer: spark.sql(f"DESCRIBE TABLE EXTENDED shop_refresh.{layer}").filter("col_name = 'Location'").first()[1]
+        for layer in ("bronze", "silver", "gold")
+    }
+    assert "/run-2/bronze" in locations["bronze"] and "/run-2/replica/silver/" in locations["silver"]
+    assert "/run-1/replica/gold/" in locations["gold"]
+    assert rows_of(spark.table("shop_refresh.silver").select(*rebuilt.columns)) == rows_of(rebuilt)
+    report = rows_of(replica_jobs.cdc_sales_report(spark, sf_small))
+    assert rows_of(spark.table("shop_refresh.gold")) == report

@@ -79,13 +79,22 @@ def run_stream_flow(
     refresh_gold: bool = True,
     database: str = "shop_stream",
     feed=None,
+    publish_bronze: bool = True,
 ) -> ReplicaStore:
-    """Landing to bronze (stream 1), then bronze to silver and gold per micro-batch (stream 2)."""
+    """Landing to bronze (stream 1), then bronze to silver and gold per micro-batch (stream 2).
+
+    Bronze, and each completed silver and gold version, are published under
+    `database` in the catalog.
+    """
     use_utc(spark)
     include = include_list(spark, data_dir)
     landing = stream_input(spark, data_dir, "shop_changes", LANDED_ENVELOPE_SCHEMA)
     start_bronze_stream(landing, include, f"{work}/bronze", f"{work}/checkpoints/bronze").awaitTermination()
     store = ReplicaStore(spark, f"{work}/replica")
+    if publish_bronze:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{store.root}/catalog'")
+        publish_table(spark, f"{database}.bronze", f"{work}/bronze", BRONZE_COLUMNS, "country",
+                      BRONZE_COMMENT, {"quality": "bronze"})
     merge = ReplicaMerge(
         store, refresh_gold=refresh_gold, quarantine_path=f"{work}/quarantine",
         on_publish=CatalogPublisher(spark, store, database), feed=feed,
@@ -137,8 +146,12 @@ def full_refresh_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = new_work_dir(spark, "full_refresh_rebuild")
     ordinary = run_stream_flow(spark, data_dir, f"{root}/run-1", database="shop_refresh")
-    rebuilt = run_stream_flow(spark, data_dir, f"{root}/run-2", refresh_gold=False, database="shop_rebuild")
+    rebuilt = run_stream_flow(spark, data_dir, f"{root}/run-2", refresh_gold=False, database="shop_rebuild",
+                              publish_bronze=False)
     version = rebuilt.latest(rebuilt.silver_root)
+    # The rebuilt layers are complete: switch the catalog from the old bronze and silver to them.
+    publish_table(spark, "shop_refresh.bronze", f"{root}/run-2/bronze", BRONZE_COLUMNS, "country",
+                  BRONZE_COMMENT, {"quality": "bronze"})
     publish_table(spark, "shop_refresh.silver", version_path(rebuilt.silver_root, version), SILVER_COLUMNS,
                   "country", SILVER_COMMENT, {"quality": "silver"})
     gold_version = (ordinary.latest(ordinary.gold_root) or 0) + 1
