@@ -94,7 +94,7 @@ def landing_records(lines: DataFrame) -> DataFrame:
     by adaptive execution when they are small). Empty lines are not records.
     """
     first = lines.groupBy("file_path").agg(
-        F.min_by("text", "line_no").startswith("[").alias("_array")
+        F.min_by(F.col("text").startswith("["), "line_no").alias("_array")
     )
     nonempty = lines.filter(F.length(F.trim("text")) > 0)
     joined = nonempty.join(first, "file_path")
