@@ -184,3 +184,13 @@ def test_full_refresh_switches_layers_and_recomputes_gold(spark, sf_small):
     assert rows_of(spark.table("shop_refresh.silver").select(*rebuilt.columns)) == rows_of(rebuilt)
     report = rows_of(replica_jobs.cdc_sales_report(spark, sf_small))
     assert rows_of(spark.table("shop_refresh.gold")) == report
+
+
+def test_merge_expires_its_own_old_versions(spark, scratch):
+    store = ReplicaStore(spark, f"{scratch}/replica")
+    merge = ReplicaMerge(store, keep_versions=2)
+    for i, envs in enumerate(log_events()):
+        merge(flatten_envelope(changes_df(spark, envs)).select(*BRONZE_SCHEMA.fieldNames()), i)
+    assert committed_versions(spark, store.state_root) == [3, 4]
+    assert committed_versions(spark, store.silver_root) == [3, 4]
+    assert rows_of(store.silver()) == rows_of(batch_replica(spark, log_events()))

@@ -28,7 +28,14 @@ from tideline.operators.changes import STATE_COLUMN_NAMES, live_rows, merge_stat
 from tideline.operators.quality import change_rules, expectation_report, split_valid
 from tideline.operators.reports import sales_report
 from tideline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
-from tideline.tables import committed, committed_versions, read_layer, version_path, write_partitioned
+from tideline.tables import (
+    committed,
+    committed_versions,
+    read_layer,
+    remove_written,
+    version_path,
+    write_partitioned,
+)
 
 STATE_SCHEMA = T.StructType(
     [
@@ -107,8 +114,11 @@ class ReplicaMerge:
         quarantine_path: str | None = None,
         on_publish: Callable[[int], None] | None = None,
         feed: Callable[[int, DataFrame | None, DataFrame], None] | None = None,
+        keep_versions: int = 3,
     ):
         self.store = store
+        self.keep_versions = max(2, keep_versions)
+        self.written: dict[str, list[int]] = {}
         self.rules = change_rules(delete_mode)
         self.refresh_gold = refresh_gold
         self.quarantine_path = quarantine_path
@@ -133,18 +143,36 @@ class ReplicaMerge:
             # files' split, so the state is never shuffled as a whole.
             new_state.write.mode("overwrite").parquet(target)
             changes.unpersist()
+            self._wrote(s.state_root, version)
         silver_path = version_path(s.silver_root, version)
         if not committed(s.spark, silver_path):
             write_partitioned(live_rows(s.state(version)), silver_path, "country", "overwrite")
+            self._wrote(s.silver_root, version)
         if self.refresh_gold:
             gold_path = version_path(s.gold_root, version)
             old = s.latest(s.gold_root, below=version)
             if not committed(s.spark, gold_path):
                 sales_report(s.silver(version)).write.mode("overwrite").parquet(gold_path)
+                self._wrote(s.gold_root, version)
             if self.feed is not None:
                 self.feed(batch_id, s.gold(old) if old is not None else None, s.gold(version))
         if self.on_publish is not None:
             self.on_publish(version)
+        self._expire()
+
+    def _wrote(self, root: str, version: int) -> None:
+        self.written.setdefault(root, []).append(version)
+
+    def _expire(self) -> None:
+        """Remove versions this merge wrote itself, beyond the newest `keep_versions` of each layer.
+
+        Readers that started on a recent version keep it; versions from an
+        earlier run of the stream are left alone.
+        """
+        for root, versions in self.written.items():
+            versions.sort()
+            while len(versions) > self.keep_versions:
+                remove_written(self.store.spark, version_path(root, versions.pop(0)))
 
 
 def start_replica_stream(

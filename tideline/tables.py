@@ -67,6 +67,13 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote itself (callers pass only such paths)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root}/v={version}"
 
