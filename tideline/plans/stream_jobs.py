@@ -253,7 +253,16 @@ def topic_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     env = msg.changes_to_envelopes(kept).withColumn(
         "EventProcessedUtcTime", format_iso_utc(F.current_timestamp())
     )
-    land_changes(env, f"{work}/landing", f"{work}/checkpoints/landing").awaitTermination()
+    query = land_changes(env, f"{work}/landing", f"{work}/checkpoints/landing")
+    query.awaitTermination()
+    # Left-out counts per reason, summed over the run's micro-batches (one small row per batch).
+    totals: dict[str, int] = {}
+    for progress in query.recentProgress:
+        for reason, n in (progress.observedMetrics.get("left_out") or {}).asDict().items():
+            totals[reason] = totals.get(reason, 0) + int(n)
+    spark.createDataFrame(sorted(totals.items()), "reason string, records long").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{work}/left_out")
     schema = T.StructType(
         JSON_LANDING_SCHEMA.fields
         + [T.StructField("topic", T.StringType()), T.StructField("offset", T.LongType()),
