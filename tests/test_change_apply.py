@@ -129,3 +129,19 @@ def test_operation_date_is_exact_to_the_millisecond(spark):
     bronze = flatten_envelope(changes_df(spark, events))
     got = sorted(r[0] for r in bronze.select(F.unix_millis("operation_date")).collect())
     assert got == [1099511627775, 1706320010879]
+
+
+def test_include_list_as_dataframe_and_size_guard(spark, monkeypatch):
+    import tideline.operators.envelope as envelope_ops
+
+    # Made-up connector table list.
+    tables = spark.createDataFrame(
+        [("public.order_lines", True), ("public.order_returns", False)], "table_name string, included boolean"
+    )
+    events = [envelope("c", 1, 1), envelope("c", 2, 1, table="order_returns")]
+    by_join = select_tables(changes_df(spark, events), tables)
+    assert [r["after"]["id"] for r in by_join.collect()] == [1]
+    assert envelope_ops.included_tables(tables) == ["public.order_lines"]
+    monkeypatch.setattr(envelope_ops, "MAX_LITERAL_TABLES", 0)
+    with pytest.raises(ValueError):
+        envelope_ops.included_tables(tables)
