@@ -9,12 +9,16 @@ once. All of this happens within a row: no rows are moved.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.license_rules import BASE_PHRASES, FORMS, ROOTS, rules_by_keyword
 from tideline.llm.text import lower_ascii
 
+RULES = "array<struct<keyword:string,rules:array<struct<pattern:string,label:string,priority:int,confidence:double>>>>"
+
 LEVELS = 1 + max(priority for priority, _, _ in FORMS)
 
 
@@ -40,12 +44,8 @@ def _places(words: Column, pattern: Column) -> Column:
 
 def _detections(words: Column) -> Column:
     """Matches of all rules whose keyword the text holds, those that start first and reach farthest in front."""
-    groups = F.array(*[
-        F.struct(F.lit(keyword).alias("keyword"), F.array(*[
-            F.struct(F.lit(r.pattern).alias("pattern"), F.lit(r.label).alias("label"),
-                     F.lit(r.priority).alias("priority"), F.lit(r.confidence).alias("confidence"))
-            for r in rules]).alias("rules"))
-        for keyword, rules in rules_by_keyword().items()])
+    groups = [{"keyword": keyword, "rules": [r._asdict() for r in rules]} for keyword, rules in rules_by_keyword().items()]
+    groups = F.from_json(F.lit(json.dumps(groups)), RULES)
     rules = F.flatten(F.transform(F.filter(groups, lambda g: F.contains(words, g["keyword"])), lambda g: g["rules"]))
     matches = F.transform(rules, lambda r: F.transform(_places(words, r["pattern"]), lambda p: F.struct(
         p["start"].alias("start"), (-p["stop"]).alias("before"), r["priority"].alias("priority"),
