@@ -11,21 +11,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.storage import stored
-from tideline.llm.text import PLAIN_WORD, lower_ascii, whole
+from tideline.llm.text import plain_words, whole
 
 BLOCK = 50_000
 """Windows that are copied to every task at once; more are joined in several blocks."""
 
 
-def plain_words(text: Column) -> Column:
-    """The words of a text in order: digits, letters (A-Z in lower case) and non-ASCII characters."""
-    return F.regexp_extract_all(lower_ascii(text), F.lit(PLAIN_WORD), F.lit(0))
-
-
 def item_windows(items: DataFrame, size: int, text: str, item_id: str) -> DataFrame:
     """Distinct windows of each item: item_id, window (its words). A shorter item is one window."""
     words = items.select(F.col(item_id).cast("string").alias("item_id"), plain_words(F.col(text)).alias("words"))
@@ -82,7 +77,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, size: int = 13, s
             .where(F.slice("words", start + 1, F.size("window")) == F.col("window"))
             .select("row", "item_id", start.alias("start"), F.size("window").alias("length"))
         )
-    sized = rows.select("doc", "row", F.regexp_count(lower_ascii(F.col("text")), F.lit(PLAIN_WORD)).cast("long").alias("n_words"))
+    sized = rows.select("doc", "row", F.size(plain_words(F.col("text"))).cast("long").alias("n_words"))
     if not found:
         none = F.array().cast("array<string>")
         return sized.select("doc", "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("items"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.license_rules import BASE_PHRASES, FORMS, ROOTS, rules_by_keyword
-from tideline.llm.text import lower_ascii
+from tideline.llm.text import NOT_PLAIN, lower_ascii
 
 RULES = "array<struct<keyword:string,rules:array<struct<pattern:string,label:string,priority:int,confidence:double>>>>"
 
@@ -87,7 +87,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -
     surely the text states a licence). Null texts have no words. Letters A-Z
     match in either case.
     """
-    parted = F.regexp_replace(lower_ascii(F.col(text)), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
+    parted = F.regexp_replace(lower_ascii(F.col(text)), NOT_PLAIN, " ")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.ltrim(F.concat(parted, F.lit(" "))).alias("words"))
     # One space stands after each word, and none before the first.
     rows = rows.select("doc_id", F.regexp_replace("words", "  $", " ").alias("words"))

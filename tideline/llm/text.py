@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-"""A run of characters other than ASCII white space."""
+SPACES = r"[\x20\x09-\x0D]+"
+"""ASCII white space between words."""
 
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-"""A run of digits, lower-case ASCII letters and non-ASCII characters, for text in lower case."""
+NOT_PLAIN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+"""What parts words of digits, lower-case ASCII letters and non-ASCII characters, in text in lower case."""
 
 
 def whole(text: Column) -> Column:
@@ -22,5 +22,15 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(whole(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def words_between(text: Column, gap: str) -> Column:
+    """The words of a text, parted by matches of `gap`. Splitting is far faster than extracting matches."""
+    return F.array_remove(F.split(text, gap), "")
+
+
 def count_spaced_words(text: Column) -> Column:
-    return F.regexp_count(whole(text), F.lit(SPACED_WORD)).cast("long")
+    return F.size(words_between(whole(text), SPACES)).cast("long")
+
+
+def plain_words(text: Column) -> Column:
+    """Words of digits, letters (A-Z in lower case) and non-ASCII characters."""
+    return words_between(lower_ascii(text), NOT_PLAIN)
