@@ -66,7 +66,7 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, (i, j) in enumerate(PAIRS):
                 near = np.concatenate((words[i] << 12 | words[j][:, :1], words[i][:, :1] << 12 | words[j][:, 1:]), axis=1)
                 near |= number << 24
-                own = near[:, 0]
+                own = near[:, 0].copy()
                 near.sort(axis=1)
                 new = np.concatenate((np.ones((len(near), 1), bool), near[:, 1:] != near[:, :-1]), axis=1)
                 row, _ = np.nonzero(new)
