@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from tideline.operators.changes import STATE_COLUMN_NAMES, latest_per_key, live_rows, merge_state
@@ -131,7 +130,7 @@ def test_operation_date_is_exact_to_the_millisecond(spark):
     assert got == [1099511627775, 1706320010879]
 
 
-def test_include_list_as_dataframe_and_size_guard(spark, monkeypatch):
+def test_include_list_of_any_length(spark):
     import tideline.operators.envelope as envelope_ops
 
     # Made-up connector table list.
@@ -142,6 +141,24 @@ def test_include_list_as_dataframe_and_size_guard(spark, monkeypatch):
     by_join = select_tables(changes_df(spark, events), tables)
     assert [r["after"]["id"] for r in by_join.collect()] == [1]
     assert envelope_ops.included_tables(tables) == ["public.order_lines"]
-    monkeypatch.setattr(envelope_ops, "MAX_LITERAL_TABLES", 0)
-    with pytest.raises(ValueError):
-        envelope_ops.included_tables(tables)
+    many = spark.range(12_000).selectExpr("concat('public.t', id) AS table_name", "true AS included").union(tables)
+    names = envelope_ops.included_tables(many)
+    assert len(names) == 12_001
+    assert [r["after"]["id"] for r in select_tables(changes_df(spark, events), names).collect()] == [1]
+
+
+def test_replicas_by_each_tables_own_key(spark):
+    from tideline.plans.stream_jobs import replicate_tables
+
+    # Made-up tables: a key of two columns, one key column that rows lack, and no key.
+    tables = spark.createDataFrame(
+        [("public.order_lines", ["transactionno", "productno"]), ("public.stock", ["warehouse"]), ("public.log", None)],
+        "table_name string, key_columns array<string>")
+    events = [
+        envelope("c", 1, 1, after=row(1, transactionno=5, productno=7, quantity=1)),
+        envelope("u", 2, 2, after=row(2, transactionno=5, productno=7, quantity=9)),
+        envelope("c", 3, 3, after=row(3, transactionno=5, productno=None)),
+    ]
+    got = {(r["table_name"], r["key"], r["quantity"], r["problem"]) for r in replicate_tables(changes_df(spark, events), tables).collect()}
+    assert got == {("public.order_lines", '{"transactionno":5,"productno":7}', 9, None),
+                   ("public.stock", None, None, "its rows lack key columns"), ("public.log", None, None, "no key columns")}

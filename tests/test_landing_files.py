@@ -18,24 +18,24 @@ from helpers import rows_of
 
 
 def sample_records():
-    """Seven snapshot reads shaped like the connector's example (values made up for the test)."""
-    out = []
-    spec = [(1, 581492, 22196, 1706320010879)] + [(i, 1, 22196, 1706320010889) for i in range(2, 6)] + [
-        (i, 1, 1, 1706320010889) for i in (6, 7)
+    """Seven sales lines as they are entered at a garden shop's till (made up for this test)."""
+    lines = [  # product number and name, price, quantity, customer, country
+        (801, "TROWEL", 4.5, 2, 71, "Ireland"), (802, "WATERING CAN", 12.0, 1, 71, "Ireland"),
+        (803, "SEED TRAY", 0.75, 20, None, "Ireland"), (801, "TROWEL", 4.5, 1, 72, "Norway"),
+        (804, "TWINE", 2.25, 4, 73, "Norway"), (803, "SEED TRAY", 0.75, -5, 73, "Norway"),
+        (801, "TROWEL", 4.0, 10, 74, "Portugal"),
     ]
-    for id_, tx, prod, ts in spec:
-        out.append({
-            "before": None,
-            "after": {"id": id_, "transactionno": tx, "date": "12/9/2019", "productno": prod,
-                      "productname": "TEST ITEM", "price": 7.24, "quantity": 11, "customerno": 15492,
-                      "country": "United Kingdom"},
-            "source": {"version": "2.5", "connector": "pgsql", "name": "src", "ts_ms": ts, "snapshot": "true",
-                       "db": "db", "schema": "public", "table": "order_lines", "txId": 1, "lsn": 100, "xmin": None},
-            "op": "r", "ts_ms": ts + 5, "transaction": None,
-            "EventProcessedUtcTime": "2024-01-27T02:51:22.1400000Z", "PartitionId": 0,
-            "EventEnqueuedUtcTime": "2024-01-27T01:46:54.7220000Z",
-        })
-    return out
+    start = 1748850000000  # 2025-06-02 07:40:00 UTC, one line every 1,250 ms
+    return [{
+        "before": None,
+        "after": {"id": n, "transactionno": 9000 + (customer or 0), "date": "6/2/2025", "productno": product,
+                  "productname": name, "price": price, "quantity": quantity, "customerno": customer, "country": country},
+        "source": {"version": "2.5", "connector": "pgsql", "name": "till", "ts_ms": start + 1250 * n, "snapshot": "false",
+                   "db": "garden", "schema": "public", "table": "order_lines", "txId": 40 + n, "lsn": 7000 + 8 * n, "xmin": None},
+        "op": "c", "ts_ms": start + 1250 * n + 30, "transaction": None,
+        "EventProcessedUtcTime": "2025-06-02T08:00:00.0000000Z", "PartitionId": 0,
+        "EventEnqueuedUtcTime": "2025-06-02T07:41:00.0000000Z",
+    } for n, (product, name, price, quantity, customer, country) in enumerate(lines, start=1)]
 
 
 def write_formats(folder, records):
@@ -61,11 +61,11 @@ def test_formats_give_the_same_bronze_and_report(spark, scratch):
     a, b, c = rows_of(bronze_of(jl)), rows_of(bronze_of(arr)), rows_of(bronze_of(pq))
     assert len(a) == 7 and a == b == c
     times = sorted(r[0] for r in bronze_of(jl).select(F.date_format("operation_date", "yyyy-MM-dd HH:mm:ss.SSS")).collect())
-    assert times[0] == "2024-01-27 01:46:50.879" and times[-1] == "2024-01-27 01:46:50.889"
+    assert times[0] == "2025-06-02 07:40:01.250" and times[-1] == "2025-06-02 07:40:08.750"
     bronze = flatten_envelope(jl)
     gold = sorted((r[0], r[1], round(r[2], 2)) for r in
                   sales_report(live_rows(latest_per_key(expect_or_drop(bronze, change_rules())))).collect())
-    assert gold == [(1, 22, 159.28), (22196, 55, 398.2)]
+    assert gold == [(801, 13, 53.5), (802, 1, 12.0), (803, 15, 11.25), (804, 4, 9.0)]
 
 
 def test_wrong_format_loses_rows_silently(spark, scratch):
@@ -96,7 +96,7 @@ def test_records_from_lines_and_parse_errors(spark):
     got = {(r["file_path"], r["line_no"]): r["after"]["transactionno"] for r in changes.collect()}
     assert len(got) == 5
     assert got[("lines.json", 2)] is None  # text in a number field reads as null
-    assert got[("array.json", 1)] == 1
+    assert got[("array.json", 1)] == 9073
 
 
 def test_schema_inference_and_drift(spark):
@@ -155,10 +155,10 @@ def test_bad_json_records_in_files(spark, scratch):
     with open(f"{scratch}/array/a.json", "w") as f:
         f.write("[" + json.dumps(recs[0]) + ",\n" + mistyped + "]\n")
     arr = landing.read_landing(spark, f"{scratch}/array", "json_array")
-    assert sorted((r["after"]["id"], r["after"]["transactionno"]) for r in arr.collect()) == [(1, 581492), (2, None)]
+    assert sorted((r["after"]["id"], r["after"]["transactionno"]) for r in arr.collect()) == [(1, 9071), (2, None)]
     ingest_landing(spark, f"{scratch}/jsonl", "jsonl", ["public.order_lines"], f"{scratch}/bronze", f"{scratch}/ck")
     bronze = spark.read.schema(BRONZE_SCHEMA).parquet(f"{scratch}/bronze")
-    assert sorted((r["id"], r["transactionno"]) for r in bronze.collect()) == [("1", 581492), ("2", None)]
+    assert sorted((r["id"], r["transactionno"]) for r in bronze.collect()) == [("1", 9071), ("2", None)]
     (log,) = ingest_log(spark, f"{scratch}/ck").collect()
     assert (log["rows"], log["no_op"]) == (2, 2)
 
@@ -175,3 +175,13 @@ def test_new_source_column_is_picked_up_at_restart(spark, scratch):
     assert "gift_wrap" in merged["after"].dataType.fieldNames()
     df = landing.read_landing(spark, f"{scratch}/jsonl", "jsonl", evolve=True)
     assert df.select("after.gift_wrap").collect()[0][0] is True
+
+
+def test_line_ends_and_text_after_an_object(spark):
+    from tideline.functions.columns import is_json_object
+
+    # Made-up texts around one small object.
+    texts = ['{"a":1}', '{"a":1}\r', ' {"a":[1,2]} ', '{"a":1}{"b":2}', '{"a":1} x', '{"a":1', "[1]", "3", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"] for r in df.filter(is_json_object("t")).collect()}
+    assert got == {0, 1, 2}

@@ -194,3 +194,31 @@ def test_merge_expires_its_own_old_versions(spark, scratch):
     assert committed_versions(spark, store.state_root) == [3, 4]
     assert committed_versions(spark, store.silver_root) == [3, 4]
     assert rows_of(store.silver()) == rows_of(batch_replica(spark, log_events()))
+
+
+def test_new_checkpoint_over_an_existing_store_loses_no_change(spark, scratch):
+    """Batches of a renewed stream count from 0 again, and yet every change reaches the replica."""
+    events = log_events()
+    store = ReplicaStore(spark, f"{scratch}/replica")
+    for run, files in enumerate((events[:2], events[2:])):
+        for n, envs in enumerate(files):
+            flatten_envelope(changes_df(spark, envs)).select(*BRONZE_SCHEMA.fieldNames()).coalesce(1).write.mode(
+                "append").parquet(f"{scratch}/bronze-{run}")
+        changes = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/bronze-{run}")
+        start_replica_stream(changes, ReplicaMerge(store), f"{scratch}/checkpoint-{run}").awaitTermination()
+    assert rows_of(store.silver()) == rows_of(batch_replica(spark, events))
+
+
+def test_published_table_has_no_rows_of_an_older_version(spark, scratch):
+    from tideline.schemas import SILVER_COLUMNS
+    from tideline.tables import publish_table
+
+    store = ReplicaStore(spark, f"{scratch}/replica")
+    merge = ReplicaMerge(store)
+    # Made-up move: the only row of country B goes to country A.
+    for i, country in enumerate(("B", "A")):
+        envs = [envelope("c" if i == 0 else "u", 1, i + 1, after=row(1, country=country))]
+        merge(flatten_envelope(changes_df(spark, envs)).select(*BRONZE_SCHEMA.fieldNames()), i)
+        version = committed_versions(spark, store.silver_root)[-1]
+        publish_table(spark, "moved.silver", f"{store.silver_root}/v={version}", SILVER_COLUMNS, "country")
+    assert [r["country"] for r in spark.table("moved.silver").collect()] == ["A"]

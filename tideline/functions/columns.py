@@ -84,6 +84,14 @@ def op_rank(op: Column | str = "op") -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as a complete JSON object (not an array, scalar or truncated text)."""
+    """True when the text is one complete JSON object, white space around it aside.
+
+    Arrays, scalars, truncated texts and objects followed by anything else are
+    not. Parsing stops at the end of the first value; wrapping the text in an
+    array makes whatever follows count.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(c).isNotNull() & F.rtrim(c).endswith("}")
+    bare = F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.coalesce(
+        F.json_object_keys(bare).isNotNull() & bare.endswith("}")
+        & (F.json_array_length(F.concat(F.lit("["), bare, F.lit("]"))) == 1), F.lit(False))

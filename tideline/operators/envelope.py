@@ -10,24 +10,14 @@ from pyspark.sql import functions as F
 from tideline.functions.columns import change_key, epoch_ms_to_timestamp, source_table_name
 from tideline.schemas import BRONZE_COLUMNS
 
-# The capture list is connector configuration, one row per source table. It is
-# turned into a literal predicate so the filter reaches the Parquet scan; a list
-# beyond this size is matched with a join instead.
-MAX_LITERAL_TABLES = 10_000
-
-
 def included_tables(capture_tables: DataFrame, column: str = "table_name") -> list[str]:
     """Names (or topics) of the tables on the capture include list.
 
-    The list is configuration with a proven bound: at most
-    MAX_LITERAL_TABLES + 1 rows are ever fetched, and more than the bound is
-    an error.
+    The list is connector configuration, one name per source table. It is fetched
+    whole, whatever its length, so that the filter reaches the Parquet scan.
     """
-    chosen = capture_tables.filter(F.col("included") & F.col(column).isNotNull()).select(column)
-    rows = chosen.limit(MAX_LITERAL_TABLES + 1).collect()
-    if len(rows) > MAX_LITERAL_TABLES:
-        raise ValueError(f"over {MAX_LITERAL_TABLES} included tables; use select_tables with the DataFrame")
-    return sorted({r[0] for r in rows})
+    chosen = capture_tables.filter(F.col("included") & F.col(column).isNotNull()).select(column).distinct()
+    return sorted(r[0] for r in chosen.collect())
 
 
 def select_tables(

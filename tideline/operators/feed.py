@@ -28,8 +28,8 @@ from tideline.functions.columns import is_delete
 from tideline.operators.changes import winner_struct
 from tideline.operators.keyed import max_before, running_sums
 
-# Exact type for detecting that value deltas cancel: each line value is
-# converted once, so a move off and back onto a product sums to exactly zero.
+# Exact type for value deltas: each line value is converted once, so a product
+# that loses all its rows ends at exactly zero.
 EXACT = "decimal(38,12)"
 
 
@@ -53,20 +53,19 @@ def report_changes_by_file(valid: DataFrame) -> DataFrame:
         return F.when(live, F.struct(
             after["productno"].alias("productno"),
             (F.lit(sign) * qty).alias("dq"),
-            (F.lit(sign) * value).alias("dv"),
             (F.lit(sign) * value.cast(EXACT)).alias("dx"),
         ))
 
     sides = moves.select("_file", F.explode(F.array(side(prev, -1), side(F.col("w"), 1))).alias("s"))
     deltas = sides.filter(F.col("s").isNotNull()).groupBy("_file", F.col("s.productno").alias("productno")).agg(
-        F.sum("s.dq").alias("dq"), F.sum("s.dv").alias("dv"), F.sum("s.dx").alias("dx")
+        F.sum("s.dq").alias("dq"), F.sum("s.dx").alias("dx")
     )
     changed = deltas.filter((F.col("dq") != 0) | (F.col("dx") != 0))
-    totals = running_sums(changed, "productno", "_file", ["dq", "dv"])
+    totals = running_sums(changed, "productno", "_file", ["dq", "dx"])
     return totals.select(
         F.col("_file.file").alias("landing_file"),
         F.col("_file.processed").alias("processed"),
         "productno",
         F.col("_prefix_dq").cast("bigint").alias("total_quantity_sold"),
-        F.col("_prefix_dv").cast("double").alias("total_sales_value"),
+        F.col("_prefix_dx").cast("double").alias("total_sales_value"),
     )

@@ -8,13 +8,15 @@ The same functions run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline.functions.columns import change_key, format_iso_utc, source_table_name
 from tideline.operators.changes import latest_per_key, live_rows
-from tideline.operators.envelope import MAX_LITERAL_TABLES, flatten_envelope, select_tables
+from tideline.operators.envelope import flatten_envelope, select_tables
 from tideline.operators.feed import report_changes_by_file
 from tideline.operators.quality import change_rules, expect_or_drop
 from tideline.operators.reports import sales_report
@@ -26,6 +28,7 @@ from tideline.schemas import (
     GOLD_COLUMNS,
     JSON_LANDING_SCHEMA,
     LANDED_ENVELOPE_SCHEMA,
+    ROW_TYPE,
     SILVER_COLUMNS,
     SILVER_SCHEMA,
 )
@@ -236,7 +239,7 @@ def topic_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change records copied from the topic to JSON landing files under a checkpoint.
 
     Heartbeats, tombstones, unreadable values and other topics are left out
-    and counted by reason with an observation on the stream.
+    and counted by reason, per micro-batch.
     """
     use_utc(spark)
     work = new_work_dir(spark, "topic_to_landing")
@@ -244,25 +247,23 @@ def topic_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = msg.decode_messages(stream_input(spark, data_dir, "shop_messages", MESSAGE_SCHEMA))
     reason = F.when(~F.col("topic").isin(topics) & msg.non_change_reason().isNull(), F.lit("other_topic")) \
         .otherwise(msg.non_change_reason())
-    observed = decoded.withColumn("_reason", reason).observe(
-        "left_out",
-        *[F.count_if(F.col("_reason") == r).alias(r)
-          for r in ("heartbeat", "tombstone", "unreadable", "no_op", "other_topic")],
-    )
-    kept = observed.filter(F.col("_reason").isNull())
+    reasoned = decoded.withColumn("_reason", reason)
+    kept = reasoned.filter(F.col("_reason").isNull())
     env = msg.changes_to_envelopes(kept).withColumn(
         "EventProcessedUtcTime", format_iso_utc(F.current_timestamp())
     )
     query = land_changes(env, f"{work}/landing", f"{work}/checkpoints/landing")
     query.awaitTermination()
-    # Left-out counts per reason, summed over the run's micro-batches (one small row per batch).
-    totals: dict[str, int] = {}
-    for progress in query.recentProgress:
-        for reason, n in (progress.observedMetrics.get("left_out") or {}).asDict().items():
-            totals[reason] = totals.get(reason, 0) + int(n)
-    spark.createDataFrame(sorted(totals.items()), "reason string, records long").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{work}/left_out")
+
+    # Counts per batch, under a checkpoint of their own: right after any number of batches and restarts.
+    def count_left_out(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.col("_reason").alias("reason")).agg(F.count("*").alias("records"))
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{work}/left_out/batch={batch_id}")
+
+    (
+        reasoned.filter(F.col("_reason").isNotNull()).writeStream.foreachBatch(count_left_out)
+        .option("checkpointLocation", f"{work}/checkpoints/left_out").trigger(availableNow=True).start().awaitTermination()
+    )
     schema = T.StructType(
         JSON_LANDING_SCHEMA.fields
         + [T.StructField("topic", T.StringType()), T.StructField("offset", T.LongType()),
@@ -339,35 +340,45 @@ def compaction_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def replicate_all_included_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """One replica per included source table, keyed by that table's own primary key columns.
 
-    Tables and key columns come from the connector's table list (configuration,
-    bounded). All tables are handled in one pass over the change log: each
-    row's key is built with its own table's key columns and the winner is
-    taken per (table, key). The key is returned as JSON text.
+    All tables are handled in one pass over the change log: each row's key is
+    built with its own table's key columns and the winner is taken per (table,
+    key). The key is returned as JSON text; changes whose key has a null column
+    belong to no row and are left out. An included table that can't be keyed
+    (no key columns, or some that its rows lack) gives one row that names the `problem`.
     """
     use_utc(spark)
-    tables = read_input(spark, data_dir, "capture_tables").filter("included AND key_columns IS NOT NULL")
-    specs = [(r["table_name"], list(r["key_columns"])) for r in
-             tables.select("table_name", "key_columns").limit(MAX_LITERAL_TABLES + 1).collect()]
+    listed = read_input(spark, data_dir, "capture_tables").filter("included").select("table_name", "key_columns")
+    return replicate_tables(read_input(spark, data_dir, "shop_changes"), listed)
+
+
+def replicate_tables(changes: DataFrame, tables: DataFrame) -> DataFrame:
+    """Replicas of `tables` (table_name, key_columns) from landed envelopes."""
+    values = [c for c in SILVER_SCHEMA.fieldNames() if c != "id"]
+    columns = F.array(*[F.lit(c) for c in ROW_TYPE.fieldNames()])
+    usable = F.coalesce(
+        (F.size("key_columns") > 0) & (F.size(F.array_except("key_columns", columns)) == 0), F.lit(False))
+    unkeyed = tables.filter(~usable).select(
+        "table_name", F.lit(None).cast("string").alias("key"),
+        *[F.lit(None).cast(SILVER_SCHEMA[c].dataType).alias(c) for c in values],
+        F.when(F.coalesce(F.size("key_columns"), F.lit(0)) > 0, "its rows lack key columns").otherwise("no key columns").alias("problem"),
+    )
+    specs = [(r["table_name"], list(r["key_columns"])) for r in tables.filter(usable).collect()]
     if not specs:
-        return spark.createDataFrame([], "table_name string, key string")
-    if len(specs) > MAX_LITERAL_TABLES:
-        raise ValueError(f"over {MAX_LITERAL_TABLES} included tables")
-    name = source_table_name()
-    key = None
+        return unkeyed
+    name, key = source_table_name(), F.lit(None).cast("string")
     for table, keys in specs:
         parts = [F.coalesce(F.col(f"after.{k}"), F.col(f"before.{k}")) for k in keys]
-        complete = F.lit(True)
-        for p in parts:
-            complete = complete & p.isNotNull()
-        json_key = F.when(complete, F.to_json(F.struct(*[p.alias(k) for p, k in zip(parts, keys)])))
-        key = (F.when(name == table, json_key) if key is None else key.when(name == table, json_key))
-    changes = select_tables(read_input(spark, data_dir, "shop_changes"), [t for t, _ in specs])
-    keyed = changes.withColumn("_key", key).withColumn("_table", name)
+        complete = reduce(lambda a, b: a & b, [p.isNotNull() for p in parts])
+        key = F.when((name == table) & complete, F.to_json(F.struct(*[p.alias(k) for p, k in zip(parts, keys)]))).otherwise(key)
+    keyed = (
+        select_tables(changes, [t for t, _ in specs])
+        .withColumn("_key", key).withColumn("_table", name).filter(F.col("_key").isNotNull())
+    )
     bronze = flatten_envelope(keyed, "default", "_key", "_table")
     bronze = bronze.withColumn("id", F.to_json(F.struct(F.col("_table").alias("t"), F.col("_key").alias("k"))))
     winners = latest_per_key(expect_or_drop(bronze.drop("_key", "_table"), change_rules()))
     rows = live_rows(winners).withColumn("_tk", F.from_json("id", "t string, k string"))
     return rows.select(
-        F.col("_tk.t").alias("table_name"), F.col("_tk.k").alias("key"),
-        *[c for c in SILVER_SCHEMA.fieldNames() if c != "id"],
-    )
+        F.col("_tk.t").alias("table_name"), F.col("_tk.k").alias("key"), *values,
+        F.lit(None).cast("string").alias("problem"),
+    ).union(unkeyed)

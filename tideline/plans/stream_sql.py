@@ -90,7 +90,12 @@ FROM w WHERE rn = 1 AND op <> 'd'"""
 
 REPLICATE_ALL_INCLUDED_TABLES_SQL = f"""WITH s AS ({SILVER_REPLICA_SQL})
 SELECT 'public.order_lines' AS table_name, '{{"id":' || id || '}}' AS key, transactionno, date, productno,
-       productname, price, customerno, quantity, country, op FROM s"""
+       productname, price, customerno, quantity, country, op, NULL AS problem FROM s
+UNION ALL BY NAME SELECT table_name, 'no key columns' AS problem FROM capture_tables
+WHERE included AND coalesce(len(key_columns), 0) = 0
+UNION ALL BY NAME SELECT table_name, 'its rows lack key columns' AS problem FROM capture_tables
+WHERE included AND len(key_columns) > 0 AND NOT list_has_all(['id', 'transactionno', 'date', 'productno',
+  'productname', 'price', 'quantity', 'customerno', 'country'], key_columns)"""
 
 COMPACTED_MESSAGES = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, key
       ORDER BY "offset" DESC, partition DESC) AS rn FROM shop_messages WHERE key IS NOT NULL)

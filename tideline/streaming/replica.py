@@ -2,12 +2,14 @@
 
 The merge state is one row per key with its winning sequence and a deleted
 flag (tombstones kept). Every micro-batch writes a complete new state version
-`state/v=<batch+1>` from the newest committed earlier version and the batch,
-then the silver version (live rows) and the gold report from it, and finally
-points the catalog at them. Consequences:
+from the newest committed one and the batch, then the silver version (live
+rows) and the gold report from it, and finally points the catalog at them.
+The store notes which version each batch of each stream gets. Consequences:
 
 * a retried batch finds its version already committed and only re-publishes,
   so the state never takes a batch twice;
+* a stream with a new checkpoint, whose batches count from 0 again, goes on
+  from the newest version;
 * readers of the catalog tables never see a half-written version;
 * a key that moves country is rewritten under its new country only, because
   each version is written whole.
@@ -18,6 +20,7 @@ recomputing the report; only keys touched by the batch are re-ranked.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +32,10 @@ from tideline.operators.quality import change_rules, expectation_report, split_v
 from tideline.operators.reports import sales_report
 from tideline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from tideline.tables import (
+    child_names,
     committed,
     committed_versions,
+    make_folder,
     read_layer,
     remove_written,
     version_path,
@@ -76,6 +81,16 @@ class ReplicaStore:
     def gold_root(self) -> str:
         return f"{self.root}/gold"
 
+    def batch_version(self, stream: str, batch_id: int) -> int:
+        """The state version noted for a batch of a stream; a new batch gets the next free one."""
+        notes = child_names(self.spark, f"{self.root}/batches")
+        versions = {note.rsplit(".v", 1)[0]: int(note.rsplit(".v", 1)[1]) for note in notes if ".v" in note}
+        batch = f"{stream}.b{batch_id}"
+        if batch not in versions:
+            versions[batch] = 1 + max([0, *versions.values(), *committed_versions(self.spark, self.state_root)])
+            make_folder(self.spark, f"{self.root}/batches/{batch}.v{versions[batch]}")
+        return versions[batch]
+
     def latest(self, root: str, below: int | None = None) -> int | None:
         versions = [v for v in committed_versions(self.spark, root) if below is None or v < below]
         return versions[-1] if versions else None
@@ -99,8 +114,9 @@ class ReplicaStore:
 class ReplicaMerge:
     """`foreachBatch` callable that merges each batch of bronze changes into the store.
 
-    Rejected changes of each batch go to `quarantine_path/batch=<id>` with the
-    rules they failed, and per-rule counts to `<quarantine_path>_counts`.
+    Rejected changes of each batch go to `quarantine_path/batch=<number>` (the
+    state version less one) with the rules they failed, and per-rule counts to
+    `<quarantine_path>_counts`.
     `refresh_gold` recomputes the report after each batch; `on_publish(version)`
     is called once a version is complete (to point catalog tables at it), and
     `feed(batch_id, old_gold, new_gold)` receives the report before and after.
@@ -119,6 +135,7 @@ class ReplicaMerge:
         self.store = store
         self.keep_versions = max(2, keep_versions)
         self.written: dict[str, list[int]] = {}
+        self.name = uuid.uuid4().hex  # stands for the stream when batches are passed in directly
         self.rules = change_rules(delete_mode)
         self.refresh_gold = refresh_gold
         self.quarantine_path = quarantine_path
@@ -127,15 +144,16 @@ class ReplicaMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         s = self.store
-        version = batch_id + 1
+        stream = s.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or self.name
+        version = s.batch_version(stream, batch_id)
         target = version_path(s.state_root, version)
         if not committed(s.spark, target):
             changes = batch.select(*BRONZE_SCHEMA.fieldNames()).persist()
             valid, rejected = split_valid(changes, self.rules)
             if self.quarantine_path:
-                rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
+                rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={version - 1}")
                 expectation_report(changes, self.rules).write.mode("overwrite").parquet(
-                    f"{self.quarantine_path}_counts/batch={batch_id}"
+                    f"{self.quarantine_path}_counts/batch={version - 1}"
                 )
             prev = s.state(s.latest(s.state_root, below=version))
             new_state = merge_state(prev, valid).select(*STATE_COLUMN_NAMES)

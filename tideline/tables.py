@@ -67,6 +67,18 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if it doesn't exist."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
 def remove_written(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote itself (callers pass only such paths)."""
     jvm = spark.sparkContext._jvm
@@ -100,6 +112,10 @@ def publish_table(
     Columns carry declared types and comments; `properties` hold the layer tag
     and similar flags. The declared column order is kept as a property,
     because the catalog lists partition columns last.
+
+    A partitioned table is registered anew: the catalog would otherwise keep the
+    old version's partitions beside the new ones, and with them stale rows.
+    The data of both versions stays in place.
     """
     props = dict(properties or {})
     props["declared_columns"] = ",".join(c[0] for c in columns)
@@ -107,6 +123,8 @@ def publish_table(
     db = name.split(".")[0] if "." in name else None
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    if partition_by and spark.catalog.tableExists(name):
+        spark.sql(f"DROP TABLE {name}")  # an external table: only its entry goes
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({prop_sql})")
