@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tideline.operators.changes import STATE_COLUMN_NAMES, latest_per_key, live_rows, merge_state
