@@ -54,6 +54,28 @@ def sales_by_transaction(silver: DataFrame) -> DataFrame:
     )
 
 
+def monthly_sales_trend(silver: DataFrame) -> DataFrame:
+    """Transactions, customers, first-time customers, units and value per calendar month.
+
+    Dates are written M/D/YYYY or YYYY-MM-DD; any other text counts under a null
+    month. A customer is new in the earliest month they bought in.
+    """
+    iso = F.regexp_replace("date", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$1-$2")
+    day = F.when(iso.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), iso).try_cast("date")
+    rows = silver.withColumn("month", F.trunc(day, "month"))
+    months = rows.groupBy("month").agg(
+        F.count_distinct("transactionno").alias("transactions"),
+        F.count_distinct("customerno").alias("customers"),
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.sum(line_value()).cast("double").alias("total_sales_value"),
+    )
+    first = rows.where("customerno IS NOT NULL").groupBy("customerno").agg(F.min("month").alias("month"))
+    new = first.where("month IS NOT NULL").groupBy("month").agg(F.count("*").alias("new_customers"))
+    return months.join(new, "month", "left").select(
+        "month", "transactions", "customers", F.coalesce("new_customers", F.lit(0)).alias("new_customers"),
+        "total_quantity", "total_sales_value")
+
+
 def top_products_by_sales(report: DataFrame, n: int = 10) -> DataFrame:
     """The n products with the greatest sales value, ranked; ties go to the lower product number.
 

@@ -17,6 +17,7 @@ from tideline.operators.reports import (
     quantity_by_product as _quantity_by_product,
     sales_by_country as _sales_by_country,
     sales_by_customer as _sales_by_customer,
+    monthly_sales_trend as _monthly_sales_trend,
     sales_by_transaction as _sales_by_transaction,
     sales_report,
     top_products_by_sales as _top_products_by_sales,
@@ -86,6 +87,11 @@ def sales_by_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sales_by_transaction(replica(spark, data_dir))
 
 
+def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per calendar month of the current replica."""
+    return _monthly_sales_trend(replica(spark, data_dir))
+
+
 def top_products_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_products_by_sales(sales_report(replica(spark, data_dir)), 10)
 

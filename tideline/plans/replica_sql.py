@@ -92,6 +92,15 @@ SALES_BY_TRANSACTION_SQL = f"""WITH {WINNERS_CTE}
 SELECT transactionno, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS total_quantity,
        sum(price * quantity) AS total_sales_value FROM silver GROUP BY transactionno"""
 
+MONTHLY_SALES_TREND_SQL = f"""WITH {WINNERS_CTE},
+dated AS (SELECT *, CAST(date_trunc('month', coalesce(try_strptime(date, '%m/%d/%Y'), try_strptime(date, '%Y-%m-%d'))) AS DATE)
+          AS month FROM silver),
+firsts AS (SELECT customerno, min(month) AS month FROM dated WHERE customerno IS NOT NULL GROUP BY customerno)
+SELECT d.month, count(DISTINCT transactionno) AS transactions, count(DISTINCT customerno) AS customers,
+       (SELECT count(*) FROM firsts f WHERE f.month = d.month) AS new_customers,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, sum(price * quantity) AS total_sales_value
+FROM dated d GROUP BY d.month"""
+
 TOP_PRODUCTS_SQL = f"""WITH {WINNERS_CTE},
 rep AS (SELECT productno, CAST(sum(quantity) AS BIGINT) AS total_quantity_sold,
                sum(price * quantity) AS v FROM silver GROUP BY productno)
