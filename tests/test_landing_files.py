@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import json
 import os
 
@@ -185,3 +186,44 @@ def test_line_ends_and_text_after_an_object(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r["i"] for r in df.filter(is_json_object("t")).collect()}
     assert got == {0, 1, 2}
+
+
+def test_undeclared_fields_are_found_in_the_records(spark):
+    texts = ['{"op":"c","after":{"id":1}}', '{"op":"c","after":{"id":2,"colour":"red","weight":1.5}}', '{"op":"c","after":{"id":']
+    records = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_path string, line_no int, record string")
+    schema = landing.merge_schemas(envelope_schema(), landing.records_schema(records))
+    parsed = landing.parse_records(records, schema).filter("_readable").orderBy("line_no")
+    assert [tuple(r) for r in parsed.select("after.id", "after.colour", "after.weight").collect()] == [
+        (1, None, None), (2, "red", 1.5)]
+    assert landing.records_schema(records.limit(0)).fields == []
+
+
+def test_known_schema_grows_and_inspects_only_new_files(spark, scratch):
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+
+    def put(name, text, modified):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(text)
+        os.utime(f"{folder}/{name}", (modified, modified))
+
+    now = time.time()
+    put("a.json", '{"op":"c","after":{"id":1,"colour":"red"}}\n', now - 5000)
+    first = landing.known_schema(spark, folder, "jsonl", f"{scratch}/schema")
+    assert "colour" in first["after"].dataType.fieldNames()
+    put("late.json", '{"op":"c","after":{"id":2,"unseen":1}}\n', now - 5000)  # dated before the first look
+    assert landing.known_schema(spark, folder, "jsonl", f"{scratch}/schema") == first
+    put("b.json", '{"op":"c","after":{"id":3,"size":7}}\n', now + 5)
+    fields = landing.known_schema(spark, folder, "jsonl", f"{scratch}/schema")["after"].dataType.fieldNames()
+    assert fields[-2:] == ["colour", "size"]
+
+
+def test_set_apart_records_are_counted(spark, scratch, sf_small):
+    from tideline.plans import landing_jobs
+
+    landing_jobs.ingest_json_lines(spark, sf_small, scratch)
+    before = rows_of(spark.read.parquet(f"{scratch}/records").groupBy("batch").count())
+    landing_jobs.ingest_json_lines(spark, sf_small, scratch)  # a restart reads no file again
+    assert rows_of(spark.read.parquet(f"{scratch}/records").groupBy("batch").count()) == before
+    errors = landing_jobs.landing_parse_errors(spark, sf_small).groupBy("file_path", "reason").count()
+    assert rows_of(spark.read.parquet(f"{scratch}/set_apart_counts")) == rows_of(errors)

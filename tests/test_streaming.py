@@ -222,3 +222,45 @@ def test_published_table_has_no_rows_of_an_older_version(spark, scratch):
         version = committed_versions(spark, store.silver_root)[-1]
         publish_table(spark, "moved.silver", f"{store.silver_root}/v={version}", SILVER_COLUMNS, "country")
     assert [r["country"] for r in spark.table("moved.silver").collect()] == ["A"]
+
+
+def test_dominant_country_is_written_by_most_tasks(spark, scratch):
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",  # so that a few rows count as much data
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {name: spark.conf.get(name) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        files, total = _files_of_a_dominant_country(spark, scratch)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert files["A"] >= tasks - 2
+    assert sum(files.values()) <= tasks + len(files)
+    assert total == 2000
+
+
+def _files_of_a_dominant_country(spark, scratch):
+    envs = [envelope("c", i, 10, after=row(i, country="A" if i % 10 else f"B{i % 3}")) for i in range(1, 2001)]
+    land(spark, f"{scratch}/landing", [envs])
+    ingest_landing(spark, f"{scratch}/landing", "parquet", INCLUDE, f"{scratch}/bronze", f"{scratch}/ckpt")
+    written = spark.read.parquet(f"{scratch}/bronze").select("country", F.col("_metadata.file_path").alias("file"))
+    files = {r["country"]: r["n"] for r in written.groupBy("country").agg(F.countDistinct("file").alias("n")).collect()}
+    return files, written.count()
+
+
+def test_continuous_flow_publishes_its_tables(spark, scratch):
+    from tideline.streaming.flow import start_flow
+
+    files = log_events()
+    for taken in (files[:2], files[2:]):  # the second run is a restart, and moves row 2 from country A to B
+        land(spark, f"{scratch}/landing", taken, start=0 if taken == files[:2] else 2)
+        queries = start_flow(spark, f"{scratch}/landing", "parquet", INCLUDE, f"{scratch}/work", database="shop_named")
+        for query in queries[:2]:
+            query.awaitTermination()
+    silver = spark.table("shop_named.silver")
+    assert rows_of(silver.select("id", "country", "quantity")) == rows_of(
+        batch_replica(spark, files).select("id", "country", "quantity"))
+    assert spark.table("shop_named.bronze").count() == sum(map(len, files))
+    assert spark.table("shop_named.gold").agg(F.sum("total_quantity_sold")).head()[0] == silver.agg(F.sum("quantity")).head()[0]

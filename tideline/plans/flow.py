@@ -18,10 +18,13 @@ from tideline.operators.reports import sales_report
 from tideline.schemas import (
     BRONZE_COLUMN_NAMES,
     BRONZE_COLUMNS,
+    BRONZE_COMMENT,
     BRONZE_SCHEMA,
     GOLD_COLUMNS,
+    GOLD_COMMENT,
     GOLD_SCHEMA,
     SILVER_COLUMNS,
+    SILVER_COMMENT,
     SILVER_SCHEMA,
 )
 from tideline.session import use_utc
@@ -58,11 +61,6 @@ class FlowTables:
         return f"{self.database}.{layer}{self.suffix}"
 
 
-BRONZE_COMMENT = "Append-only history of captured changes, one row per change"
-SILVER_COMMENT = "Current replica of the source table, one row per live key"
-GOLD_COMMENT = "Units and sales value per product over the current replica"
-
-
 def rule_observation(delete_mode: str) -> tuple[Observation, list]:
     rules = change_rules(delete_mode)
     aggs = [F.count(F.lit(1)).alias("checked"), F.count_if(~all_pass(rules)).alias("rejected")]

@@ -30,3 +30,12 @@ def captured_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def captured_bronze(spark: SparkSession, data_dir: str, delete_mode: str = "default", *extra: str) -> DataFrame:
     """Captured changes flattened to the bronze columns (nothing written)."""
     return flatten_envelope(captured_changes(spark, data_dir), delete_mode, *extra)
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """An input table read as a file stream (one file per table in the input folder)."""
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .parquet(data_dir)
+    )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import change_key
 from tideline.operators.envelope import flatten_envelope, select_tables
 from tideline.plans.flow import FlowTables, run_batch_flow
-from tideline.plans.inputs import include_list, read_input
-from tideline.schemas import BRONZE_COLUMN_NAMES, BRONZE_SCHEMA
+from tideline.plans.inputs import include_list, read_input, stream_input
+from tideline.schemas import BRONZE_COLUMN_NAMES, BRONZE_SCHEMA, envelope_schema
 from tideline.session import new_work_dir, use_utc
 from tideline.sources import landing
 from tideline.tables import read_layer, write_partitioned
@@ -35,31 +35,33 @@ def landing_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.split_records(parsed_landing(spark, data_dir))[1]
 
 
-def ingest_json_lines(spark: SparkSession, data_dir: str, work: str) -> str:
-    """Bronze from landing lines: unreadable records set apart with file, line and reason.
+def ingest_json_lines(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """Landing records as flattened changes, each file read once under a checkpoint.
 
-    Returns the bronze path. Set-apart records go to `<work>/set_apart`.
+    Records that cannot become changes go to `<work>/set_apart` with file, line and
+    reason, and their numbers per file and reason to `<work>/set_apart_counts`.
     """
-    changes, errors = landing.split_records(parsed_landing(spark, data_dir))
-    errors.write.mode("append").parquet(f"{work}/set_apart")
-    captured = select_tables(changes, include_list(spark, data_dir))
-    write_partitioned(flatten_envelope(captured).select(*BRONZE_COLUMN_NAMES), f"{work}/bronze")
-    return f"{work}/bronze"
+    use_utc(spark)
+    lines = stream_input(spark, data_dir, "landing_lines", read_input(spark, data_dir, "landing_lines").schema)
+    landing.start_record_ingest(lines, f"{work}/records", f"{work}/checkpoints/records").awaitTermination()
+    changes, errors = landing.split_records(spark.read.parquet(f"{work}/records"))
+    errors.write.mode("overwrite").parquet(f"{work}/set_apart")
+    counts = spark.read.parquet(f"{work}/set_apart").groupBy("file_path", "reason").agg(F.count("*").alias("records"))
+    counts.write.mode("overwrite").parquet(f"{work}/set_apart_counts")
+    return flatten_envelope(select_tables(changes, include_list(spark, data_dir)))
 
 
 def json_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest raw JSON landing records into the bronze table."""
     work = new_work_dir(spark, "json_landing_to_bronze")
-    return read_layer(spark, ingest_json_lines(spark, data_dir, work), BRONZE_SCHEMA)
+    write_partitioned(ingest_json_lines(spark, data_dir, work).select(*BRONZE_COLUMN_NAMES), f"{work}/bronze")
+    return read_layer(spark, f"{work}/bronze", BRONZE_SCHEMA)
 
 
 def json_landing_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow from raw JSON landing records to units and sales value per product."""
     tables = FlowTables(new_work_dir(spark, "json_landing_sales_report"), suffix="_json")
-    changes, errors = landing.split_records(parsed_landing(spark, data_dir))
-    errors.write.mode("append").parquet(f"{tables.work_dir}/set_apart")
-    captured = select_tables(changes, include_list(spark, data_dir))
-    return run_batch_flow(spark, flatten_envelope(captured), tables)
+    return run_batch_flow(spark, ingest_json_lines(spark, data_dir, tables.work_dir), tables)
 
 
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +70,17 @@ def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evolve_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records read with the evolved schema: the added discount column, null for older records."""
-    parsed = parsed_landing(spark, data_dir).filter("_readable")
-    return parsed.select(
-        "file_path", "line_no", change_key().alias("id"),
-        F.col("after.discount").alias("after_discount"), F.col("before.discount").alias("before_discount"),
-    )
+    """Records read with all fields ever seen: the discount the source added, null for older records."""
+    use_utc(spark)
+    records = landing.landing_records(read_input(spark, data_dir, "landing_lines"))
+    schema = landing.merge_schemas(envelope_schema(), landing.records_schema(records))
+    parsed = landing.parse_records(records, schema).filter("_readable")
+
+    def discount(image: str) -> Column:
+        there = "discount" in schema[image].dataType.fieldNames()
+        return (F.col(f"{image}.discount") if there else F.lit(None)).try_cast("double").alias(f"{image}_discount")
+
+    return parsed.select("file_path", "line_no", change_key().alias("id"), discount("after"), discount("before"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,16 +20,18 @@ from tideline.operators.envelope import flatten_envelope, select_tables
 from tideline.operators.feed import report_changes_by_file
 from tideline.operators.quality import change_rules, expect_or_drop
 from tideline.operators.reports import sales_report
-from tideline.plans.flow import BRONZE_COMMENT, GOLD_COMMENT, SILVER_COMMENT
-from tideline.plans.inputs import captured_bronze, include_list, included_topics, read_input
+from tideline.plans.inputs import captured_bronze, include_list, included_topics, read_input, stream_input
 from tideline.schemas import (
     BRONZE_COLUMNS,
+    BRONZE_COMMENT,
     BRONZE_SCHEMA,
     GOLD_COLUMNS,
+    GOLD_COMMENT,
     JSON_LANDING_SCHEMA,
     LANDED_ENVELOPE_SCHEMA,
     ROW_TYPE,
     SILVER_COLUMNS,
+    SILVER_COMMENT,
     SILVER_SCHEMA,
 )
 from tideline.session import new_work_dir, use_utc
@@ -37,6 +39,7 @@ from tideline.sources import messages as msg
 from tideline.sources.landing import land_changes
 from tideline.streaming.bronze import start_bronze_stream
 from tideline.streaming.counts import start_hourly_counts
+from tideline.streaming.publish import CatalogPublisher
 from tideline.streaming.replica import ReplicaMerge, ReplicaStore, report_changes, start_replica_stream
 from tideline.tables import committed_versions, publish_table, read_layer, read_table_stream, version_path
 
@@ -44,37 +47,12 @@ from tideline.tables import committed_versions, publish_table, read_layer, read_
 SILVER_FILES_PER_BATCH = 256
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """An input table read as a file stream (one file per table in the input folder)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir)
-    )
-
-
 MESSAGE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestampType int"
 )
 
 
-class CatalogPublisher:
-    """Points the catalog's silver and gold tables at a completed version."""
-
-    def __init__(self, spark: SparkSession, store: ReplicaStore, database: str, suffix: str = ""):
-        self.spark, self.store, self.database, self.suffix = spark, store, database, suffix
-
-    def __call__(self, version: int) -> None:
-        spark, s = self.spark, self.store
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{s.root}/catalog'")
-        publish_table(spark, f"{self.database}.silver{self.suffix}", version_path(s.silver_root, version),
-                      SILVER_COLUMNS, "country", SILVER_COMMENT, {"quality": "silver"})
-        if version in committed_versions(spark, s.gold_root):
-            publish_table(spark, f"{self.database}.gold{self.suffix}", version_path(s.gold_root, version),
-                          GOLD_COLUMNS, None, GOLD_COMMENT, {"quality": "gold", "reset_allowed": "false"})
-
-
 def run_stream_flow(
     spark: SparkSession,
     data_dir: str,
@@ -94,13 +72,12 @@ def run_stream_flow(
     landing = stream_input(spark, data_dir, "shop_changes", LANDED_ENVELOPE_SCHEMA)
     start_bronze_stream(landing, include, f"{work}/bronze", f"{work}/checkpoints/bronze").awaitTermination()
     store = ReplicaStore(spark, f"{work}/replica")
+    publisher = CatalogPublisher(spark, store, database)
     if publish_bronze:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{store.root}/catalog'")
-        publish_table(spark, f"{database}.bronze", f"{work}/bronze", BRONZE_COLUMNS, "country",
-                      BRONZE_COMMENT, {"quality": "bronze"})
+        publisher.publish_bronze(f"{work}/bronze")
     merge = ReplicaMerge(
         store, refresh_gold=refresh_gold, quarantine_path=f"{work}/quarantine",
-        on_publish=CatalogPublisher(spark, store, database), feed=feed,
+        on_publish=publisher, feed=feed,
     )
     bronze_stream = read_table_stream(spark, f"{work}/bronze", BRONZE_SCHEMA, SILVER_FILES_PER_BATCH)
     start_replica_stream(bronze_stream, merge, f"{work}/checkpoints/silver").awaitTermination()

@@ -18,6 +18,10 @@ null while the rest of its record survives.
 
 from __future__ import annotations
 
+import json
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +29,7 @@ from pyspark.sql import types as T
 from tideline.functions.columns import is_json_object
 from tideline.schemas import JSON_LANDING_SCHEMA, LANDED_ENVELOPE_SCHEMA
 from tideline.session import ensure_checkpoint_dir
+from tideline.tables import child_names
 
 LANDING_FORMATS = ("parquet", "jsonl", "json_array")
 
@@ -63,14 +68,45 @@ def read_landing(
     return reader.option("mode", "PERMISSIVE").option("multiLine", fmt == "json_array").json(path)
 
 
-def files_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
-    """Schema of the files in a landing folder, merged over all files (a distributed inference)."""
+def files_schema(spark: SparkSession, path: str, fmt: str, since: float | None = None) -> T.StructType:
+    """Schema of the files in a landing folder, merged over all files (a distributed inference).
+
+    With `since`, only files modified after that time (seconds since 1970) count.
+    """
     reader = spark.read.option("recursiveFileLookup", "true")
+    if since is not None:
+        after = time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime(since))
+        reader = reader.option("modifiedAfter", after).option("timeZone", "UTC")
     if fmt == "parquet":
         return reader.option("mergeSchema", "true").parquet(path).schema
     return reader.option("multiLine", fmt == "json_array").json(path).schema
 
 
+CLOCK_MARGIN = 600
+"""Seconds by which the clocks of the store and of this process may differ."""
+
+
+def known_schema(spark: SparkSession, path: str, fmt: str, memory: str) -> T.StructType:
+    """The declared schema and every field seen in a JSON landing folder so far.
+
+    `memory` is a folder that keeps the schema between calls, so that each call
+    inspects only files that landed since the one before.
+    """
+    now = int(time.time())
+    seen = max((int(name.removeprefix("at=")) for name in child_names(spark, memory) if name.startswith("at=")), default=None)
+    known, since = JSON_LANDING_SCHEMA, None
+    if seen is not None:
+        known = T.StructType.fromJson(json.loads(spark.read.parquet(f"{memory}/at={seen}").head()["schema"]))
+        since = seen - CLOCK_MARGIN
+    try:
+        known = merge_schemas(known, files_schema(spark, path, fmt, since))
+    except AnalysisException as nothing:
+        if nothing.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    spark.createDataFrame([(known.json(),)], "schema string").coalesce(1).write.mode("overwrite").parquet(f"{memory}/at={now}")
+    return known
+
+
 def land_changes(
     envelopes: DataFrame, path: str, checkpoint: str, fmt: str = "json", trigger: dict | None = None
 ):
@@ -117,6 +153,42 @@ def parse_records(records: DataFrame, schema: T.StructType = JSON_LANDING_SCHEMA
     )
 
 
+def _declarable(seen: T.DataType) -> T.DataType:
+    """A column type that holds every value of a type seen in JSON."""
+    if isinstance(seen, T.StructType):
+        return T.StructType([T.StructField(f.name, _declarable(f.dataType)) for f in seen.fields])
+    if isinstance(seen, T.ArrayType):
+        return T.ArrayType(_declarable(seen.elementType))
+    if isinstance(seen, (T.DecimalType, T.FloatType)):
+        return T.DoubleType()
+    return seen if isinstance(seen, (T.LongType, T.DoubleType, T.BooleanType)) else T.StringType()
+
+
+def records_schema(records: DataFrame) -> T.StructType:
+    """Union of all fields in the readable records, found by Spark in one aggregate."""
+    readable = records.filter(is_json_object("record"))
+    seen = readable.agg(F.schema_of_variant_agg(F.try_parse_json("record")).alias("seen")).head()["seen"]
+    if not seen.startswith("OBJECT<"):
+        return T.StructType([])
+    return _declarable(T.DataType.fromDDL(seen.replace("OBJECT<", "STRUCT<")))
+
+
+def start_record_ingest(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Parse a stream of landing text lines once and store the records, readable or not.
+
+    All lines of a landing file must arrive together. Each micro-batch has its own
+    folder `batch=<id>`, which a retry overwrites, so every file counts once.
+    """
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        parse_records(landing_records(batch)).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return (
+        lines.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True})).start()
+    )
+
+
 def parse_error_reason():
     """Why a record cannot become a change: `not_json` or `no_op`; null when it can."""
     return F.when(~F.col("_readable"), F.lit("not_json")).when(F.col("op").isNull(), F.lit("no_op"))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tideline.functions.columns import source_table_name
 from tideline.operators.envelope import flatten_envelope, select_tables
 from tideline.schemas import BRONZE_COLUMN_NAMES
-from tideline.sources.landing import read_landing
+from tideline.sources.landing import known_schema, read_landing
 from tideline.tables import MAX_RECORDS_PER_FILE
 
 
@@ -31,7 +31,6 @@ def start_bronze_stream(
     trigger: dict | None = None,
     name: str | None = None,
     require_op: bool = False,
-    spread: int = 4,
 ) -> StreamingQuery:
     """Append captured changes from a streaming landing DataFrame to bronze, laid out by country.
 
@@ -43,12 +42,11 @@ def start_bronze_stream(
     if require_op:
         captured = captured.filter(F.col("op").isNotNull())
     bronze = flatten_envelope(captured, delete_mode).select(*BRONZE_COLUMN_NAMES)
-    # Adaptive rebalancing does not run inside streaming queries, so each
-    # micro-batch is spread over (country, key hash modulo `spread`): every
-    # country gets at most `spread` files per batch however many tasks read
-    # the landing files, and a dominant country is still written by `spread`
-    # tasks.
-    bronze = bronze.repartition(F.col("country"), F.pmod(F.hash("id"), F.lit(spread)))
+    # Ranges of (country, key hash) hold about the same number of rows each: a
+    # dominant country is written by its share of all tasks, small countries
+    # share one, and a batch has at most as many files as there are tasks and
+    # countries. Adaptive execution merges ranges that are small in bytes.
+    bronze = bronze.repartitionByRange("country", F.hash("id"))
     w = (
         bronze.writeStream.format("parquet")
         .option("path", bronze_path)
@@ -118,19 +116,20 @@ def ingest_landing(
     A restart with the same checkpoint takes only files that landed since.
     JSON landing is read with the declared schema widened by fields found in
     the files at start, so a column the source added is picked up at the next
-    restart; bronze keeps its declared columns. JSON records without an
-    operation are kept out of bronze and counted in the ingest log.
+    restart, which inspects only files that landed since; bronze keeps its
+    declared columns. JSON records without an operation are kept out of bronze
+    and counted in the ingest log.
     """
     names = list(include)
-    evolve = fmt != "parquet"
+    schema = None if fmt == "parquet" else known_schema(spark, landing_dir, fmt, f"{checkpoint_dir}/schema")
     q1 = start_bronze_stream(
         read_landing(spark, landing_dir, fmt, streaming=True, max_files_per_trigger=max_files_per_trigger,
-                     evolve=evolve),
+                     schema=schema),
         names, bronze_path, f"{checkpoint_dir}/bronze", require_op=fmt != "parquet",
     )
     q2 = start_ingest_log(
         read_landing(spark, landing_dir, fmt, streaming=True, max_files_per_trigger=max_files_per_trigger,
-                     evolve=evolve),
+                     schema=schema),
         names, f"{checkpoint_dir}/ingest_log", f"{checkpoint_dir}/ingest_log_ckpt", run,
         require_op=fmt != "parquet",
     )

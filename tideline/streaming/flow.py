@@ -19,6 +19,7 @@ from tideline.schemas import BRONZE_SCHEMA
 from tideline.session import use_utc
 from tideline.sources.landing import read_landing
 from tideline.streaming.bronze import start_bronze_stream
+from tideline.streaming.publish import CatalogPublisher
 from tideline.streaming.replica import ReplicaMerge, ReplicaStore, start_replica_stream
 
 
@@ -30,8 +31,13 @@ def start_flow(
     work_dir: str,
     trigger: dict | None = None,
     files_per_batch: int | None = None,
+    database: str = "shop_live",
 ) -> tuple[StreamingQuery, StreamingQuery, ReplicaStore]:
-    """Start both streams; returns (bronze query, silver query, store of silver and gold versions)."""
+    """Start both streams; returns (bronze query, silver query, store of silver and gold versions).
+
+    Bronze, silver and gold can be queried by name in `database`; silver and
+    gold show the newest complete version.
+    """
     use_utc(spark)
     landing = read_landing(spark, landing_dir, fmt, streaming=True, max_files_per_trigger=files_per_batch)
     q_bronze = start_bronze_stream(
@@ -45,7 +51,9 @@ def start_flow(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     store = ReplicaStore(spark, f"{work_dir}/replica")
-    merge = ReplicaMerge(store, quarantine_path=f"{work_dir}/quarantine")
+    publisher = CatalogPublisher(spark, store, database)
+    publisher.publish_bronze(f"{work_dir}/bronze")
+    merge = ReplicaMerge(store, quarantine_path=f"{work_dir}/quarantine", on_publish=publisher)
     q_silver = start_replica_stream(
         reader.parquet(f"{work_dir}/bronze"), merge, f"{work_dir}/checkpoints/silver", trigger=trigger
     )
