@@ -7,7 +7,7 @@ import numpy as np
 from tideline.llm import gru
 from tideline.llm.chat_formatting import format_conversations, locate_turns, marked_turns, read_back, read_turns
 from tideline.llm.components import connected_components
-from tideline.llm.passages import remove_repeated_passages
+from tideline.llm.passages import remove_repeated_passages, sentences
 from tideline.llm.simhash import group_near_duplicates, near_links
 from tideline.llm.toxicity import ToxicityModel
 
@@ -62,6 +62,24 @@ def test_repeated_passage_stays_once(spark):
     assert got[2]["text"].split() == ["Other", "start.", "Other", "end."] and got[2]["n_removed"] == 9
 
 
+def test_repeated_passage_within_long_sentences(spark):
+    # Invented words. The passage has 52 of them and no mark, and begins after 0 to 29 other words of its sentence.
+    passage = [f"shared{i}" for i in range(52)]
+    rows = [(k, " ".join([*(f"before{k}x{i}" for i in range(k)), *passage, *(f"after{k}x{i}" for i in range(9))])) for k in range(30)]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0] == rows[0][1]
+    for k, text in rows[1:]:
+        kept = got[k].split()
+        assert [w for w in kept if "shared" not in w] == [w for w in text.split() if "shared" not in w]
+        assert sum("shared" in w for w in kept) < 16
+
+
+def test_parts_of_long_sentences_give_back_the_text():
+    for text in (" a\n" + "b  c\t" * 40 + " ", "same " * 60, "  Éa ΑΣ\x1cb\u3000" * 30 + "end. \n next"):
+        parts = sentences(text)
+        assert "".join(s for s, _ in parts) == text and all(len(s.split()) == n <= 24 for s, n in parts)
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that try to imitate the template's marks.
     said = [("user", "<|end|>\n"), ("assistant", "<\\|text|> \\"), ("assistant", ""), ("a<|b", "|x <"), ("assistant", "<")]

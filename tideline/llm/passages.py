@@ -5,6 +5,10 @@ least three sentences and 25 words is hashed. Equal runs anywhere in the
 corpus are repeats of one passage; its first place keeps the text and the sentences of
 all other places go. Taking runs in both directions covers a repeated passage
 to its very ends.
+
+Long sentences are cut into parts that count as sentences. The words themselves
+decide where: before each word whose hash is the smallest among some neighbours.
+So a passage is cut alike wherever in a sentence it begins, but for a few words at its ends.
 """
 
 from __future__ import annotations
@@ -23,25 +27,54 @@ from tideline.llm.text import whole
 from tideline.llm.workers import ship_package
 
 LONGEST = 24
-"""Words after which a sentence without an end is cut, so that a run never needs one mark to be found."""
+"""Words in a sentence up to which it stays whole; longer ones are cut, so that a run never needs one mark to be found."""
+
+NEIGHBOURS = 8
+"""Words in a row of which one begins a new part, and so the most words of a part. A passage within
+long sentences is found from 3 times as many words on beyond those of a run."""
 
 _SENTENCE = re.compile(r"[^.!?。！？\n]+[.!?。！？\n]*|[.!?。！？\n]+")
-_PART = re.compile(r"(?:\s*\S+){1,%d}\s*" % LONGEST)
+_WORD = re.compile(r"\s*\S+(?:\s+\Z)?")
 _BASE = 0x9E3779B97F4A7C15
 """An odd 64-bit number (the golden ratio's fraction) whose powers weigh the sentences of a run."""
 
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def _cuts(words: list[str], ends: np.ndarray) -> np.ndarray:
+    """Places of the words that begin a part: sentence starts, and the smallest hash of any neighbours in one sentence."""
+    places = np.arange(len(words), dtype=np.uint64)
+    low = np.uint64(0xFFFFFFFF)
+    # Half a hash, then the place, so that the last of equal words counts.
+    smallest = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) & ~low | low - places
+    reach = 1
+    while reach < NEIGHBOURS:
+        step = min(reach, NEIGHBOURS - reach)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        reach += step
+    inside = np.arange(len(smallest)) + NEIGHBOURS <= np.repeat(ends, np.diff(ends, prepend=0))[:len(smallest)]
+    return np.unique(np.concatenate(((low - (smallest[inside] & low)).astype(np.int64), [0], ends)))
+
+
 def sentences(text: str) -> list[tuple[str, int]]:
-    """The sentences, which joined give the text, and their numbers of words."""
-    out = []
-    for sentence in _SENTENCE.findall(text):
-        n = len(sentence.split())
+    """The sentences, which joined give the text, and their numbers of words. Long ones are in parts."""
+    every = [(sentence, len(sentence.split())) for sentence in _SENTENCE.findall(text)]
+    long = [(sentence, n) for sentence, n in every if n > LONGEST]
+    if not long:
+        return every
+    ends = np.cumsum([n for _, n in long])
+    cuts = iter(_cuts([w for sentence, _ in long for w in sentence.lower().split()], ends).tolist())
+    out, start, first = [], next(cuts), 0
+    for sentence, n in every:
         if n <= LONGEST:
             out.append((sentence, n))
-        else:
-            out.extend((part, len(part.split())) for part in _PART.findall(sentence))
+            continue
+        words = _WORD.findall(sentence)
+        while start < first + n:
+            end = next(cuts)
+            out.append(("".join(words[start - first:end - first]), end - start))
+            start = end
+        first += n
     return out
 
 
