@@ -13,6 +13,7 @@ import pytest
 from tideline.llm.decontamination import find_benchmark_passages
 from tideline.llm.elias_fano import EliasFano
 from tideline.llm.exact_dedup import BASES, PRIMES, combine, deduplicate, fingerprint
+from tideline.llm.license_rules import rules_by_keyword
 from tideline.llm.license_scan import scan_licenses
 from tideline.llm.mixing import mix_sources, repeated_documents
 from tideline.llm.token_counts import count_tokens
@@ -69,6 +70,37 @@ def test_licenses(docs):
     assert got[0]["labels"] == "" and got[0]["score"] == 0 and got[0]["first_word"] is None
 
 
+def matches(pattern):
+    """All texts that a licence rule matches, with 3 for every number."""
+    todo, out = {pattern.removeprefix("(?<![^ ])").replace(r"\d+", "3")}, set()
+    while todo:
+        p = todo.pop()
+        m = re.search(r"\(\?:([^()]*)\)(\??)|([^()])(\?)|\[(.)[^]]*\]", p)
+        if m is None:
+            out.add(p)
+            continue
+        options = m[1].split("|") if m[1] is not None else [m[3] or m[5]]
+        todo |= {p[:m.start()] + o + p[m.end():] for o in options + [""] * bool(m[2] or m[4])}
+    return out
+
+
+def test_license_keywords_are_in_every_match():
+    for keyword, rules in rules_by_keyword().items():
+        for rule in rules:
+            for text in matches(rule.pattern):
+                assert re.fullmatch(rule.pattern, text) and keyword in text
+
+
+def test_each_license_rule_labels_its_match_alone(spark):
+    rows = {(text, rule.label) for rules in rules_by_keyword().values() for rule in rules
+            for text in (min(matches(rule.pattern), key=len), max(matches(rule.pattern), key=len)) if "licen" in text}
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(sorted(rows))], "doc_id long, text string, label string")
+    got = scan_licenses(docs).join(docs, "doc_id").collect()
+    assert not [r["text"] for r in got if r["label"] not in r["labels"].split(",") or r["score"] < 0.5]
+    tags = spark.createDataFrame([(0, "SPDX-License-Identifier: MPL-2.0"), (1, "// SPDX-License-Identifier: MIT-0")], "doc_id long, text string")
+    assert {r["doc_id"]: (r["labels"], r["score"]) for r in scan_licenses(tags).collect()} == {0: ("mpl", 1.0), 1: ("mit-0", 1.0)}
+
+
 def test_benchmark_windows(spark, docs):
     items = spark.createDataFrame(
         [(10, "C d e f G"), (9, "same text"), (8, "not there at all"), (7, None), (6, "word after word word")], "item_id long, text string")

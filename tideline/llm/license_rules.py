@@ -7,15 +7,16 @@ single spaces, so `2.0` reads `2 0`. `FAMILIES` says how each licence is named a
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 VERSION = r"(?: (?:version |v)?\d+(?: \d+)?)?"
 """An optional version number after a name."""
 
-# Label, keyword that must occur in the text, full name, short name (as in licence tags).
+# Label, keyword that every full name holds, full name, short name (as in licence tags).
 FAMILIES = (
     ("agpl", "affero", r"gnu affero general public license" + VERSION, r"agpl" + VERSION),
-    ("agpl", "agpl", r"affero gpl" + VERSION, r"agpl" + VERSION),
+    ("agpl", "affero gpl", r"affero gpl" + VERSION, r"agpl" + VERSION),
     ("apache", "apache", r"apache (?:software )?license" + VERSION, r"apache(?: 1 1| 2 0| 2)?"),
     ("apsl", "apple", r"apple public source license" + VERSION, r"apsl" + VERSION),
     ("artistic", "artistic", r"(?:perl )?artistic license" + VERSION, r"artistic" + VERSION),
@@ -32,7 +33,7 @@ FAMILIES = (
     ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa" + VERSION, r"cc by nc sa" + VERSION),
     ("cc-by-nd", "cc by nd", r"cc by nd" + VERSION, r"cc by nd" + VERSION),
     ("cc-by-sa", "cc by sa", r"cc by sa" + VERSION, r"cc by sa" + VERSION),
-    ("cc-by-sa", "sharealike", r"creative commons attribution share ?alike" + VERSION, r"cc by sa" + VERSION),
+    ("cc-by-sa", "attribution share", r"creative commons attribution share ?alike" + VERSION, r"cc by sa" + VERSION),
     ("cc0", "cc0", r"cc0(?: universal)?" + VERSION, r"cc0" + VERSION),
     ("cc0", "creative commons zero", r"creative commons zero" + VERSION, r"cc0" + VERSION),
     ("cddl", "common development", r"common development and distribution license" + VERSION, r"cddl" + VERSION),
@@ -110,8 +111,11 @@ class Rule(NamedTuple):
 def rules_by_keyword() -> dict[str, list[Rule]]:
     """All rules, in order, under the keyword that a text must hold for them to apply."""
     out: dict[str, list[Rule]] = {}
-    for label, keyword, name, short in FAMILIES:
+    for label, name_keyword, name, short in FAMILIES:
+        # Forms have a word before a short name, and what may follow its fixed words begins with a space.
+        short_keyword = " " + re.split(r"\(", short)[0] + " "
         for priority, confidence, form in FORMS:
+            keyword = short_keyword if "{1}" in form else name_keyword
             # Words are whole: a match begins after a space or at the start, and takes the space at its end.
             rule = Rule(r"(?<![^ ])" + form.replace("{0}", name).replace("{1}", short) + " ", label, priority, confidence)
             if rule not in out.setdefault(keyword, []):
