@@ -13,7 +13,7 @@ import pytest
 from tideline.llm.decontamination import find_benchmark_passages
 from tideline.llm.elias_fano import EliasFano
 from tideline.llm.exact_dedup import BASES, PRIMES, combine, deduplicate, fingerprint
-from tideline.llm.license_rules import rules_by_keyword
+from tideline.llm.license_rules import BASE_PHRASES, ROOTS, rules_by_keyword
 from tideline.llm.license_scan import scan_licenses
 from tideline.llm.mixing import mix_sources, repeated_documents
 from tideline.llm.token_counts import count_tokens
@@ -89,16 +89,20 @@ def test_license_keywords_are_in_every_match():
         for rule in rules:
             for text in matches(rule.pattern):
                 assert re.fullmatch(rule.pattern, text) and keyword in text
+                assert any(root in text for root in ROOTS)
+    assert all(any(root in phrase for root in ROOTS) for phrase, _ in BASE_PHRASES)
 
 
 def test_each_license_rule_labels_its_match_alone(spark):
     rows = {(text, rule.label) for rules in rules_by_keyword().values() for rule in rules
-            for text in (min(matches(rule.pattern), key=len), max(matches(rule.pattern), key=len)) if "licen" in text}
+            for text in (min(matches(rule.pattern), key=len), max(matches(rule.pattern), key=len))}
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(sorted(rows))], "doc_id long, text string, label string")
     got = scan_licenses(docs).join(docs, "doc_id").collect()
     assert not [r["text"] for r in got if r["label"] not in r["labels"].split(",") or r["score"] < 0.5]
-    tags = spark.createDataFrame([(0, "SPDX-License-Identifier: MPL-2.0"), (1, "// SPDX-License-Identifier: MIT-0")], "doc_id long, text string")
-    assert {r["doc_id"]: (r["labels"], r["score"]) for r in scan_licenses(tags).collect()} == {0: ("mpl", 1.0), 1: ("mit-0", 1.0)}
+    tags = spark.createDataFrame([(0, "SPDX-License-Identifier: MPL-2.0"), (1, "// SPDX-License-Identifier: MIT-0"),
+                                  (2, "Released under the GNU GPL v3"), (3, "distributed under MIT"), (4, "GNU LGPL 2.1")], "doc_id long, text string")
+    assert {r["doc_id"]: (r["labels"], r["score"]) for r in scan_licenses(tags).collect()} == {
+        0: ("mpl", 1.0), 1: ("mit-0", 1.0), 2: ("gpl", 0.95), 3: ("mit", 0.9), 4: ("lgpl", 0.7)}
 
 
 def test_benchmark_windows(spark, docs):

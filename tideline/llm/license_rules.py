@@ -89,8 +89,8 @@ FORMS = (
     (3, 0.5, r"license {1}"),
 )
 
-ROOTS = ("licen", "spdx", "cc by", "creative commons", "cc0", "historical permission")
-"""Every match of a rule holds one of these, so a text without any needs no rule."""
+ROOTS = ("licen", "gpl", "released under", "distributed under", "cc by", "creative commons", "cc0", "historical permission")
+"""Every match of a rule or base phrase holds one of these, so a text without any needs no rule."""
 
 BASE_PHRASES = (
     ("gnu general public license", "gpl"),
