@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tideline.llm.decontamination import find_benchmark_passages
 from tideline.llm.jobs import END_ID, TOKENIZER, TOXIC
 from tideline.llm.mixing import mix_sources, repeated_documents
-from tideline.llm.simhash import group_near_duplicates
+from tideline.llm.simhash import keep_one_of_each_group
 from tideline.llm.storage import stored
 from tideline.llm.token_files import read_token_files, write_token_files
 from tideline.llm.tokenizing import read_tokenizer
@@ -29,9 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    groups = group_near_duplicates(docs)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("stays")).distinct()
-    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["stays"]), "left_semi")
+    return keep_one_of_each_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from corpus_pipeline import drop_near_duplicates
 from tideline.llm import gru
 from tideline.llm.chat_formatting import format_conversations, locate_turns, marked_turns, read_back, read_turns
 from tideline.llm.components import connected_components
@@ -54,6 +55,17 @@ def test_near_duplicate_groups(spark):
     assert got[9]["fingerprint"] == "0" * 16
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    # Invented texts. Ids repeat within groups and across them, and some groups have only null ids.
+    a, b, c, d = (" ".join(f"{k}{i}" for i in range(400)) for k in "abcd")
+    rows = [(5, a, 1), (5, a, 1), (5, a.upper(), 1), (7, a, 1), (5, b, 2), (9, b, 2), (None, b, 2),
+            (None, c, 3), (None, c, 3), (None, c.upper(), 3), (None, d, 4), (None, None, 5), (None, "", 5), (8, "alone", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int").repartition(3)
+    got = drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted((r["n"], r["doc_id"] or 0) for r in got.collect()) == [(1, 5), (2, 5), (3, 0), (4, 0), (5, 0), (6, 8)]
+
+
 def test_repeated_passage_stays_once(spark):
     passage = " ".join(f"Sentence {i} of this passage is here." for i in range(9))
     rows = [(1, f"Own start one.\n{passage}\nOwn end."), (2, f"Other start.\n{passage}\nOther end."), (3, "Clean text. Short. Sure."), (4, None)]

@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm import golay
@@ -106,6 +106,21 @@ def near_links(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     return compared.union(through)
 
 
+def _hashed(text: Column, shingle: int = 3) -> Column:
+    @F.pandas_udf("long")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
+
+    return hashed(whole(text).cast("binary"))
+
+
+def _rooted(prints: DataFrame) -> DataFrame:
+    """Distinct fingerprints and their other columns, with `root`, one fingerprint of the group."""
+    roots = connected_components(near_links(prints))
+    return prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
+        *(prints[c] for c in prints.columns), F.coalesce("root", "fingerprint").alias("root"))
+
+
 def group_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = DISTANCE,
                           text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Near-duplicate group of each document: doc_id, fingerprint (16 hex digits), component_id.
@@ -119,18 +134,34 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = DIS
     if distance != DISTANCE:
         raise ValueError(f"the keys are made for a distance of {DISTANCE} bits")
     ship_package(docs.sparkSession)
-
-    @F.pandas_udf("long")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
-
-    rows = stored(docs.select(
-        F.col(doc_id).alias("doc_id"), hashed(whole(F.col(text)).cast("binary")).alias("fingerprint")), "simhash")
+    rows = stored(docs.select(F.col(doc_id).alias("doc_id"), _hashed(F.col(text), shingle).alias("fingerprint")), "simhash")
     prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "simhash-distinct")
-    roots = connected_components(near_links(prints))
-    rooted = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = _rooted(prints)
     smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
     groups = stored(rooted.join(smallest, "root").select("fingerprint", "component_id"), "simhash-groups")
     return rows.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """One row of `docs` from each group of near-duplicates: the smallest id, then the smallest hash of the text.
+
+    Ids may repeat or be null; null ones come last. Of rows equal in id and text, any one stays.
+    """
+    ship_package(docs.sparkSession)
+    text_hash = F.xxhash64(whole(F.col(text)))
+    rows = stored(docs.select(
+        F.col(doc_id).alias("id"), text_hash.alias("text_hash"), _hashed(F.col(text)).alias("fingerprint")), "simhash")
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "n")
+    prints = stored(
+        rows.groupBy("fingerprint", "id", "text_hash").agg(F.count("*").alias("n"))
+        .groupBy("fingerprint").agg(F.min(place).alias("first")), "simhash-distinct")
+    stay = stored(_rooted(prints).groupBy("root").agg(F.min("first").alias("first")).select("first.*"), "simhash-stay")
+    keyed = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("id"), text_hash.alias("text_hash"))
+
+    def among(chosen: DataFrame) -> DataFrame:
+        return keyed.join(chosen, keyed["id"].eqNullSafe(chosen["id"]) & (keyed["text_hash"] == chosen["text_hash"]), "left_semi")
+
+    # Only rows that have equals must meet again.
+    equals = among(small_side(stay.where("n > 1"))).dropDuplicates(["id", "text_hash"])
+    return among(stay.where("n = 1")).union(equals).select("doc.*")
