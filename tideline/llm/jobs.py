@@ -6,13 +6,17 @@ per document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.llm.alignment import align_tokenizers
 from tideline.llm.decontamination import find_benchmark_passages
 from tideline.llm.exact_dedup import deduplicate
 from tideline.llm.license_scan import scan_licenses
 from tideline.llm.mixing import mix_sources
+from tideline.llm.neighbours import nearest_neighbours
 from tideline.llm.passages import remove_repeated_passages
 from tideline.llm.simhash import group_near_duplicates
 from tideline.llm.token_counts import count_tokens
@@ -22,6 +26,7 @@ from tideline.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
 from tideline.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 """Token id that closes a document in token files."""
 
@@ -85,3 +90,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages that an earlier one already has."""
     return remove_repeated_passages(_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], SENTENCEPIECE_MODEL), "rb") as f:
+        model = f.read()
+    rows = align_tokenizers(_table(spark, folder, "documents"), read_tokenizer(None, TOKENIZER), model)
+    return rows.withColumnRenamed("groups", "groups_sha256")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
