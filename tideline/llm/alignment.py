@@ -18,6 +18,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ REMEMBERED = 400_000
 REMEMBERED_CHARS = 20_000_000
 
 _CUT = re.compile(r"(?<=\S) (?!\Z)")
-_OTHER_SPACES = re.compile(r"\s |^ | \Z")
+_SPACE_AFTER_SPACE = re.compile(r" (?<=\s )")
 
 N_A, N_B, N_GROUPS, N_LINKS, N_BAD, N_BEST, COUNTS = range(7)
 
@@ -109,11 +110,11 @@ class Aligner:
 
     def number(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the pieces of all texts, strung together, and how many each text has."""
-        if self.by_piece:
-            split = [_CUT.split(t) if _OTHER_SPACES.search(t) else t.split(" ") for t in texts]
-        else:
-            split = [[t] for t in texts]
-        new = list({piece for pieces in split for piece in pieces} - self.known.keys())
+        split = [self._pieces(t) for t in texts]
+        pieces = list(chain.from_iterable(split))
+        numbers = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(numbers < 0).tolist()
+        new = list({pieces[i] for i in missing})
         # Pieces that end in white space can't be followed by another one.
         joined = [p for p in new if self.by_piece and p and not p[-1].isspace()]
         alone = set(new).difference(joined)
@@ -128,8 +129,15 @@ class Aligner:
             for piece in [p for run in runs for p in run]:
                 self.known[piece] = len(self.known)
                 self.characters += len(piece)
-        lengths = np.array([len(p) for p in split])
-        return np.fromiter((self.known[p] for pieces in split for p in pieces), np.int64, lengths.sum()), lengths
+            numbers[missing] = [self.known[pieces[i]] for i in missing]
+        return numbers, np.array([len(p) for p in split])
+
+    def _pieces(self, text: str) -> list[str]:
+        if not self.by_piece:
+            return [text]
+        if text[:1] == " " or text[-1:] == " " or _SPACE_AFTER_SPACE.search(text):
+            return _CUT.split(text)
+        return text.split(" ")  # the same, but faster
 
     def _align(self, pieces: list[str]) -> list[tuple]:
         text = " " + " ".join(pieces)
