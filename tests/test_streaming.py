@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import threading
 
+import pytest
 from pyspark.sql import functions as F
 
 from tideline.operators.changes import latest_per_key, live_rows
@@ -13,7 +16,10 @@ from tideline.schemas import BRONZE_SCHEMA
 from tideline.sources.landing import read_landing
 from tideline.streaming.bronze import ingest_landing, ingest_log
 from tideline.streaming.counts import start_hourly_counts
-from tideline.streaming.replica import ReplicaMerge, ReplicaStore, start_replica_stream
+from tideline.streaming.replica import ReplicaMerge, start_replica_stream
+from tideline.streaming import store as store_module
+from tideline.streaming.publish import CatalogPublisher
+from tideline.streaming.store import ReplicaStore
 from tideline.tables import committed_versions
 
 from helpers import changes_df, envelope, row, rows_of
@@ -54,9 +60,9 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     files = log_events()
     land(spark, f"{scratch}/landing", files[:2])
     store = run_replica(spark, f"{scratch}/landing", scratch)
-    before = committed_versions(spark, store.state_root)
+    before = store.versions()
     store = run_replica(spark, f"{scratch}/landing", scratch)  # restart, no new files
-    assert committed_versions(spark, store.state_root) == before
+    assert store.versions() == before
     land(spark, f"{scratch}/landing", files[2:], start=2)
     store = run_replica(spark, f"{scratch}/landing", scratch)
     assert rows_of(store.silver()) == rows_of(batch_replica(spark, files))
@@ -68,11 +74,10 @@ def test_moved_key_has_no_stale_copy(spark, scratch):
     files = log_events()
     land(spark, f"{scratch}/landing", files)
     store = run_replica(spark, f"{scratch}/landing", scratch)
-    latest = committed_versions(spark, store.silver_root)[-1]
-    path = f"{store.silver_root}/v={latest}"
-    countries = sorted(d for d in os.listdir(path) if d.startswith("country="))
-    per_key = spark.read.parquet(path).groupBy("id").count().filter("count > 1").count()
-    assert per_key == 0 and "country=A" not in countries
+    CatalogPublisher(spark, store, "moved_key")(store.current())
+    for silver in (store.silver(), spark.table("moved_key.silver")):
+        rows = silver.select("id", "country").collect()
+        assert len({r["id"] for r in rows}) == len(rows) and "A" not in {r["country"] for r in rows}
 
 
 def test_retried_batch_leaves_the_same_state(spark, scratch):
@@ -85,7 +90,7 @@ def test_retried_batch_leaves_the_same_state(spark, scratch):
     first = rows_of(store.state(2))
     merge(b1, 1)  # the same batch delivered again after a failure
     assert rows_of(store.state(2)) == first
-    assert committed_versions(spark, store.state_root) == [1, 2]
+    assert store.versions() == [1, 2]
     deleted = [r for r in store.state(2).collect() if r["deleted"]]
     assert [(r["id"], r["op"]) for r in deleted] == [("3", "d")]  # tombstone keeps its sequence
 
@@ -175,27 +180,131 @@ def test_full_refresh_switches_layers_and_recomputes_gold(spark, sf_small):
     from tideline.plans import replica_jobs, stream_jobs
 
     rebuilt = stream_jobs.full_refresh_rebuild(spark, sf_small)
-    locations = {
-        layer: spark.sql(f"DESCRIBE TABLE EXTENDED shop_refresh.{layer}").filter("col_name = 'Location'").first()[1]
-        for layer in ("bronze", "silver", "gold")
-    }
-    assert "/run-2/bronze" in locations["bronze"] and "/run-2/replica/silver/" in locations["silver"]
-    assert "/run-1/replica/gold/" in locations["gold"]
+    for layer in ("bronze", "silver", "gold"):
+        files = spark.table(f"shop_refresh.{layer}").inputFiles()
+        assert files and all("/run-2/" in f for f in files)
     assert rows_of(spark.table("shop_refresh.silver").select(*rebuilt.columns)) == rows_of(rebuilt)
     report = rows_of(replica_jobs.cdc_sales_report(spark, sf_small))
     assert rows_of(spark.table("shop_refresh.gold")) == report
 
 
-def test_merge_expires_its_own_old_versions(spark, scratch):
-    store = ReplicaStore(spark, f"{scratch}/replica")
-    merge = ReplicaMerge(store, keep_versions=2)
+def apply(merge, spark, envelopes, batch_id):
+    merge(flatten_envelope(changes_df(spark, envelopes)).select(*BRONZE_SCHEMA.fieldNames()), batch_id)
+
+
+def parts_on_disk(store):
+    return {(bucket.split("=")[1], name) for name in os.listdir(f"{store.root}/sets")
+            for bucket in os.listdir(f"{store.root}/sets/{name}") if bucket.startswith("bucket=")}
+
+
+def test_store_expires_what_no_recent_version_uses(spark, scratch):
+    store = ReplicaStore(spark, f"{scratch}/replica", buckets=2, max_sets=1, keep_versions=2)
+    merge = ReplicaMerge(store)
     for i, envs in enumerate(log_events()):
-        merge(flatten_envelope(changes_df(spark, envs)).select(*BRONZE_SCHEMA.fieldNames()), i)
-    assert committed_versions(spark, store.state_root) == [3, 4]
-    assert committed_versions(spark, store.silver_root) == [3, 4]
+        apply(merge, spark, envs, i)
+    last = store.versions()[-1]
+    assert parts_on_disk(store) == store.version(last).parts() | store.version(last - 1).parts()
+    assert all(len(names) == 1 for names in store.current().sets.values())
+    assert sum(n.startswith("v=") for n in os.listdir(f"{store.root}/gold")) <= 2
     assert rows_of(store.silver()) == rows_of(batch_replica(spark, log_events()))
 
 
+def test_small_batch_touches_only_its_buckets(spark, scratch):
+    store = ReplicaStore(spark, f"{scratch}/replica", buckets=8, max_sets=2)
+    merge = ReplicaMerge(store)
+    apply(merge, spark, [envelope("c", i, 10) for i in range(200)], 0)
+    before = store.current().sets
+    for n in range(4):  # more changes of one row than its bucket may have sets
+        apply(merge, spark, [envelope("u", 7, 20 + n, after=row(7, quantity=n))], n + 1)
+    after = store.current().sets
+    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    assert store.silver().where("quantity <> 3").count() == 0 and store.silver().count() == 200
+
+
+def test_streams_that_share_a_store_lose_nothing(spark, scratch, monkeypatch):
+    """One stream fails in the middle of a batch, another commits, then the first one retries."""
+    first, second = (ReplicaMerge(ReplicaStore(spark, f"{scratch}/replica")) for _ in range(2))
+    apply(first, spark, [envelope("c", 1, 10)], 0)
+    with monkeypatch.context() as m:
+        m.setattr(first.store, "_commit", lambda change: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            apply(first, spark, [envelope("c", 2, 10)], 1)
+    apply(second, spark, [envelope("c", 3, 10)], 0)
+    apply(first, spark, [envelope("c", 2, 10)], 1)
+
+    # The second stream commits just as the first one is about to.
+    create, once = store_module.create_once, [True]
+
+    def create_late(session, path, text):
+        if once:
+            once.clear()
+            apply(second, spark, [envelope("c", 4, 10)], 1)
+        return create(session, path, text)
+
+    monkeypatch.setattr(store_module, "create_once", create_late)
+    apply(first, spark, [envelope("c", 5, 10)], 2)
+    assert sorted(r["id"] for r in first.store.silver().collect()) == ["1", "2", "3", "4", "5"]
+    assert [first.store.version(n).parent for n in first.store.versions()] == [None, 1, 2, 3, 4]
+
+
+def test_purge_keeps_changes_that_arrive_meanwhile(spark, scratch, monkeypatch):
+    day = dt.datetime.fromtimestamp(1, dt.timezone.utc)
+    store = ReplicaStore(spark, f"{scratch}/replica", buckets=1)
+    merge, other = ReplicaMerge(store), ReplicaMerge(ReplicaStore(spark, f"{scratch}/replica", max_sets=1))
+    apply(merge, spark, [envelope("c", 1, 10), envelope("c", 2, 10), envelope("c", 3, 10)], 0)
+    apply(merge, spark, [envelope("d", 1, 500), envelope("d", 2, 5000)], 1)
+    write, once = store._write, [True]
+
+    def write_late(*args):
+        if once:
+            once.clear()
+            apply(other, spark, [envelope("c", 4, 10)], 0)  # compacts the bucket that is being purged
+        return write(*args)
+
+    monkeypatch.setattr(store, "_write", write_late)
+    store.purge(day)
+    assert sorted((r["id"], r["deleted"]) for r in store.state().collect()) == [("2", True), ("3", False), ("4", False)]
+    apply(merge, spark, [envelope("u", 1, 20), envelope("u", 2, 20)], 2)  # an old change revives the forgotten key only
+    assert sorted(r["id"] for r in store.silver().collect()) == ["1", "3", "4"]
+    assert store.purge(day).number == store.current().number
+
+
+def test_readers_by_name_never_meet_a_gap(spark, scratch):
+    from tideline.streaming.flow import start_flow
+
+    files = log_events()
+    land(spark, f"{scratch}/landing", files[:1])
+    *queries, store = start_flow(spark, f"{scratch}/landing", "parquet", INCLUDE, f"{scratch}/work",
+                                 trigger={"processingTime": "1 second"}, files_per_batch=1, database="shop_polled")
+    stop, seen, failures = threading.Event(), [], []
+
+    def poll():
+        while not stop.is_set():
+            try:
+                seen.append(tuple(spark.table(f"shop_polled.{t}").count() for t in ("bronze", "silver", "gold")))
+            except Exception as e:  # whatever a reader could meet counts
+                failures.append(e)
+
+    reader = threading.Thread(target=poll)
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        reader.start()
+        for i, envs in enumerate(files[1:] + [[envelope("c", 9, 9, after=row(9, country="New land"))]], start=1):
+            land(spark, f"{scratch}/landing", [envs], start=i)
+            for query in queries:
+                query.processAllAvailable()
+        assert spark.table("shop_polled.bronze").where("country = 'New land'").count() == 1
+        assert spark.table("shop_polled.bronze").count() == sum(map(len, files)) + 1
+    finally:
+        stop.set()
+        reader.join()
+        for query in queries:
+            query.stop()
+    assert seen and not failures and all(all(counts) for counts in seen)
+    assert rows_of(spark.table("shop_polled.silver")) == rows_of(store.silver())
+
+
 def test_new_checkpoint_over_an_existing_store_loses_no_change(spark, scratch):
     """Batches of a renewed stream count from 0 again, and yet every change reaches the replica."""
     events = log_events()
@@ -211,16 +320,13 @@ def test_new_checkpoint_over_an_existing_store_loses_no_change(spark, scratch):
 
 def test_published_table_has_no_rows_of_an_older_version(spark, scratch):
     from tideline.schemas import SILVER_COLUMNS
-    from tideline.tables import publish_table
+    from tideline.tables import publish_table, write_partitioned
 
-    store = ReplicaStore(spark, f"{scratch}/replica")
-    merge = ReplicaMerge(store)
     # Made-up move: the only row of country B goes to country A.
     for i, country in enumerate(("B", "A")):
-        envs = [envelope("c" if i == 0 else "u", 1, i + 1, after=row(1, country=country))]
-        merge(flatten_envelope(changes_df(spark, envs)).select(*BRONZE_SCHEMA.fieldNames()), i)
-        version = committed_versions(spark, store.silver_root)[-1]
-        publish_table(spark, "moved.silver", f"{store.silver_root}/v={version}", SILVER_COLUMNS, "country")
+        live = batch_replica(spark, [[envelope("c", 1, 1, after=row(1, country=country))]])
+        write_partitioned(live, f"{scratch}/silver/v={i}")
+        publish_table(spark, "moved.silver", f"{scratch}/silver/v={i}", SILVER_COLUMNS, "country")
     assert [r["country"] for r in spark.table("moved.silver").collect()] == ["A"]
 
 

@@ -46,40 +46,52 @@ def winner_struct():
     )
 
 
-def latest_per_key(changes: DataFrame, key: str = "id") -> DataFrame:
-    """Merge state from bronze-shaped valid changes: the winning change of every key.
+def winning_changes(changes: DataFrame, key: str = "id") -> DataFrame:
+    """The winning change of every key, as one comparable column: id, change."""
+    return changes.groupBy(F.col(key).alias("id")).agg(F.max(winner_struct()).alias("change"))
+
+
+def merged_changes(winners: DataFrame) -> DataFrame:
+    """The winner per key among winners of several sets of changes."""
+    return winners.groupBy("id").agg(F.max("change").alias("change"))
+
+
+def state_columns(winners: DataFrame) -> DataFrame:
+    """Winning changes as merge state (STATE_COLUMN_NAMES).
 
-    Input needs the bronze columns (id ... _lsn); output has STATE_COLUMN_NAMES.
     Deleted keys are kept with their winning sequence and null attributes.
     """
-    w = changes.groupBy(key).agg(F.max(winner_struct()).alias("_w"))
-    o = "_w.o"
-    deleted = is_delete(F.col(f"{o}.op"))
-
-    def attr(name: str, cast: str | None = None):
-        c = F.col(f"{o}.after.{name}")
-        if cast:
-            c = c.cast(cast)
-        return F.when(deleted, F.lit(None).cast(cast or changes.schema[name].dataType)).otherwise(c).alias(name)
-
-    return w.select(
-        F.col(key).alias("id"),
+    deleted = is_delete("change.o.op")
+
+    def attribute(name: str):
+        return F.when(~deleted, F.col(f"change.o.after.{name}")).alias(name)
+
+    return winners.select(
+        "id",
         deleted.alias("deleted"),
-        F.col(f"{o}.seq").alias("operation_date"),
-        F.col(f"{o}.lsn").alias("_lsn"),
-        F.col(f"{o}.op").alias("op"),
-        attr("transactionno"),
-        attr("date"),
-        attr("productno"),
-        attr("productname"),
-        attr("price"),
-        attr("customerno", "string"),
-        attr("quantity"),
-        attr("country"),
-        F.col("_w.enq").alias("EventEnqueuedUtcTime"),
+        F.col("change.o.seq").alias("operation_date"),
+        F.col("change.o.lsn").alias("_lsn"),
+        F.col("change.o.op").alias("op"),
+        attribute("transactionno"),
+        attribute("date"),
+        attribute("productno"),
+        attribute("productname"),
+        attribute("price"),
+        attribute("customerno").cast("string").alias("customerno"),
+        attribute("quantity"),
+        attribute("country"),
+        F.col("change.enq").alias("EventEnqueuedUtcTime"),
     )
 
 
+def latest_per_key(changes: DataFrame, key: str = "id") -> DataFrame:
+    """Merge state from bronze-shaped valid changes: the winning change of every key.
+
+    Input needs the bronze columns (id ... _lsn); output has STATE_COLUMN_NAMES.
+    """
+    return state_columns(winning_changes(changes, key))
+
+
 def live_rows(state: DataFrame) -> DataFrame:
     """The replica: live keys of the merge state, with the silver columns."""
     return state.filter(~F.col("deleted")).select(*SILVER_COLUMN_NAMES)

@@ -25,13 +25,9 @@ from tideline.schemas import (
     BRONZE_COLUMNS,
     BRONZE_COMMENT,
     BRONZE_SCHEMA,
-    GOLD_COLUMNS,
-    GOLD_COMMENT,
     JSON_LANDING_SCHEMA,
     LANDED_ENVELOPE_SCHEMA,
     ROW_TYPE,
-    SILVER_COLUMNS,
-    SILVER_COMMENT,
     SILVER_SCHEMA,
 )
 from tideline.session import new_work_dir, use_utc
@@ -40,7 +36,8 @@ from tideline.sources.landing import land_changes
 from tideline.streaming.bronze import start_bronze_stream
 from tideline.streaming.counts import start_hourly_counts
 from tideline.streaming.publish import CatalogPublisher
-from tideline.streaming.replica import ReplicaMerge, ReplicaStore, report_changes, start_replica_stream
+from tideline.streaming.replica import ReplicaMerge, start_replica_stream
+from tideline.streaming.store import ReplicaStore
 from tideline.tables import committed_versions, publish_table, read_layer, read_table_stream, version_path
 
 # Bronze files per silver micro-batch when the replica stream catches up on a backlog.
@@ -59,8 +56,7 @@ def run_stream_flow(
     work: str,
     refresh_gold: bool = True,
     database: str = "shop_stream",
-    feed=None,
-    publish_bronze: bool = True,
+    publish: bool = True,
 ) -> ReplicaStore:
     """Landing to bronze (stream 1), then bronze to silver and gold per micro-batch (stream 2).
 
@@ -72,13 +68,8 @@ def run_stream_flow(
     landing = stream_input(spark, data_dir, "shop_changes", LANDED_ENVELOPE_SCHEMA)
     start_bronze_stream(landing, include, f"{work}/bronze", f"{work}/checkpoints/bronze").awaitTermination()
     store = ReplicaStore(spark, f"{work}/replica")
-    publisher = CatalogPublisher(spark, store, database)
-    if publish_bronze:
-        publisher.publish_bronze(f"{work}/bronze")
-    merge = ReplicaMerge(
-        store, refresh_gold=refresh_gold, quarantine_path=f"{work}/quarantine",
-        on_publish=publisher, feed=feed,
-    )
+    publisher = CatalogPublisher(spark, store, database, f"{work}/bronze") if publish else None
+    merge = ReplicaMerge(store, refresh_gold=refresh_gold, quarantine_path=f"{work}/quarantine", on_publish=publisher)
     bronze_stream = read_table_stream(spark, f"{work}/bronze", BRONZE_SCHEMA, SILVER_FILES_PER_BATCH)
     start_replica_stream(bronze_stream, merge, f"{work}/checkpoints/silver").awaitTermination()
     return store
@@ -125,21 +116,12 @@ def full_refresh_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     silver stay in place and readable.
     """
     root = new_work_dir(spark, "full_refresh_rebuild")
-    ordinary = run_stream_flow(spark, data_dir, f"{root}/run-1", database="shop_refresh")
-    rebuilt = run_stream_flow(spark, data_dir, f"{root}/run-2", refresh_gold=False, database="shop_rebuild",
-                              publish_bronze=False)
-    version = rebuilt.latest(rebuilt.silver_root)
-    # The rebuilt layers are complete: switch the catalog from the old bronze and silver to them.
-    publish_table(spark, "shop_refresh.bronze", f"{root}/run-2/bronze", BRONZE_COLUMNS, "country",
-                  BRONZE_COMMENT, {"quality": "bronze"})
-    publish_table(spark, "shop_refresh.silver", version_path(rebuilt.silver_root, version), SILVER_COLUMNS,
-                  "country", SILVER_COMMENT, {"quality": "silver"})
-    gold_version = (ordinary.latest(ordinary.gold_root) or 0) + 1
-    gold_path = version_path(ordinary.gold_root, gold_version)
-    sales_report(rebuilt.silver(version)).write.mode("overwrite").parquet(gold_path)
-    publish_table(spark, "shop_refresh.gold", gold_path, GOLD_COLUMNS, None, GOLD_COMMENT,
-                  {"quality": "gold", "reset_allowed": "false"})
-    return rebuilt.silver(version)
+    run_stream_flow(spark, data_dir, f"{root}/run-1", database="shop_refresh")
+    rebuilt = run_stream_flow(spark, data_dir, f"{root}/run-2", refresh_gold=False, publish=False)
+    # The rebuilt layers are complete: switch the catalog from the old bronze and silver to them, then the report.
+    rebuilt.write_report(rebuilt.current(), sales_report)
+    CatalogPublisher(spark, rebuilt, "shop_refresh", f"{root}/run-2/bronze")(rebuilt.current())
+    return rebuilt.silver()
 
 
 def changes_per_hour_by_op(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,22 +141,6 @@ def report_changes_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_changes_by_file(expect_or_drop(bronze, change_rules()))
 
 
-def report_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming form of the feed: report changes after each applied micro-batch."""
-    work = new_work_dir(spark, "report_changes_stream")
-    feed_root = f"{work}/feed"
-
-    def feed(batch_id: int, old, new) -> None:
-        report_changes(old, new).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{feed_root}/batch={batch_id}"
-        )
-
-    run_stream_flow(spark, data_dir, work, database="shop_feed", feed=feed)
-    return spark.read.parquet(feed_root).select(
-        "batch_id", "productno", "old_quantity", "new_quantity", "old_value", "new_value"
-    )
-
-
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records parsed into typed change envelopes, none dropped."""
     d = msg.decode_messages(read_input(spark, data_dir, "shop_messages"))

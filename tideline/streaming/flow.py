@@ -20,7 +20,8 @@ from tideline.session import use_utc
 from tideline.sources.landing import read_landing
 from tideline.streaming.bronze import start_bronze_stream
 from tideline.streaming.publish import CatalogPublisher
-from tideline.streaming.replica import ReplicaMerge, ReplicaStore, start_replica_stream
+from tideline.streaming.replica import ReplicaMerge, start_replica_stream
+from tideline.streaming.store import ReplicaStore
 
 
 def start_flow(
@@ -51,8 +52,7 @@ def start_flow(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     store = ReplicaStore(spark, f"{work_dir}/replica")
-    publisher = CatalogPublisher(spark, store, database)
-    publisher.publish_bronze(f"{work_dir}/bronze")
+    publisher = CatalogPublisher(spark, store, database, f"{work_dir}/bronze")
     merge = ReplicaMerge(store, quarantine_path=f"{work_dir}/quarantine", on_publish=publisher)
     q_silver = start_replica_stream(
         reader.parquet(f"{work_dir}/bronze"), merge, f"{work_dir}/checkpoints/silver", trigger=trigger

@@ -1,21 +1,12 @@
 """Per-micro-batch merge of validated changes into a stored replica, and the report after it.
 
-The merge state is one row per key with its winning sequence and a deleted
-flag (tombstones kept). Every micro-batch writes a complete new state version
-from the newest committed one and the batch, then the silver version (live
-rows) and the gold report from it, and finally points the catalog at them.
-The store notes which version each batch of each stream gets. Consequences:
+The store (`tideline.streaming.store`) takes each batch as a small change set and notes
+which batches of which stream it has, so that
 
-* a retried batch finds its version already committed and only re-publishes,
-  so the state never takes a batch twice;
+* a retried batch changes nothing and is only published again;
 * a stream with a new checkpoint, whose batches count from 0 again, goes on
-  from the newest version;
-* readers of the catalog tables never see a half-written version;
-* a key that moves country is rewritten under its new country only, because
-  each version is written whole.
-
-Each batch rewrites the state, which costs the same order of work as
-recomputing the report; only keys touched by the batch are re-ranked.
+  from the newest version, as do several streams that share a store;
+* readers of the catalog views never see a half-written version.
 """
 
 from __future__ import annotations
@@ -23,103 +14,21 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
-from tideline.operators.changes import STATE_COLUMN_NAMES, live_rows, merge_state
 from tideline.operators.quality import change_rules, expectation_report, split_valid
 from tideline.operators.reports import sales_report
-from tideline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
-from tideline.tables import (
-    child_names,
-    committed,
-    committed_versions,
-    make_folder,
-    read_layer,
-    remove_written,
-    version_path,
-    write_partitioned,
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("deleted", T.BooleanType()),
-        T.StructField("operation_date", T.TimestampType()),
-        T.StructField("_lsn", T.LongType()),
-        T.StructField("op", T.StringType()),
-        T.StructField("transactionno", T.LongType()),
-        T.StructField("date", T.StringType()),
-        T.StructField("productno", T.LongType()),
-        T.StructField("productname", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("customerno", T.StringType()),
-        T.StructField("quantity", T.LongType()),
-        T.StructField("country", T.StringType()),
-        T.StructField("EventEnqueuedUtcTime", T.StringType()),
-    ]
-)
-
-
-class ReplicaStore:
-    """Versioned folders of the merge state, silver and gold under one root."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def state_root(self) -> str:
-        return f"{self.root}/state"
-
-    @property
-    def silver_root(self) -> str:
-        return f"{self.root}/silver"
-
-    @property
-    def gold_root(self) -> str:
-        return f"{self.root}/gold"
-
-    def batch_version(self, stream: str, batch_id: int) -> int:
-        """The state version noted for a batch of a stream; a new batch gets the next free one."""
-        notes = child_names(self.spark, f"{self.root}/batches")
-        versions = {note.rsplit(".v", 1)[0]: int(note.rsplit(".v", 1)[1]) for note in notes if ".v" in note}
-        batch = f"{stream}.b{batch_id}"
-        if batch not in versions:
-            versions[batch] = 1 + max([0, *versions.values(), *committed_versions(self.spark, self.state_root)])
-            make_folder(self.spark, f"{self.root}/batches/{batch}.v{versions[batch]}")
-        return versions[batch]
-
-    def latest(self, root: str, below: int | None = None) -> int | None:
-        versions = [v for v in committed_versions(self.spark, root) if below is None or v < below]
-        return versions[-1] if versions else None
-
-    def state(self, version: int | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return read_layer(self.spark, version_path(self.state_root, version), STATE_SCHEMA)
-
-    def silver(self, version: int | None = None) -> DataFrame:
-        version = self.latest(self.silver_root) if version is None else version
-        if version is None:
-            return self.spark.createDataFrame([], SILVER_SCHEMA)
-        return read_layer(self.spark, version_path(self.silver_root, version), SILVER_SCHEMA)
-
-    def gold(self, version: int | None = None) -> DataFrame:
-        version = self.latest(self.gold_root) if version is None else version
-        return self.spark.read.parquet(version_path(self.gold_root, version))
+from tideline.schemas import BRONZE_SCHEMA
+from tideline.streaming.store import ReplicaStore, Version
 
 
 class ReplicaMerge:
     """`foreachBatch` callable that merges each batch of bronze changes into the store.
 
-    Rejected changes of each batch go to `quarantine_path/batch=<number>` (the
-    state version less one) with the rules they failed, and per-rule counts to
-    `<quarantine_path>_counts`.
+    Rejected changes of each batch go to `quarantine_path/batch=<stream>.<number>` with the
+    rules they failed, and per-rule counts to `<quarantine_path>_counts`.
     `refresh_gold` recomputes the report after each batch; `on_publish(version)`
-    is called once a version is complete (to point catalog tables at it), and
-    `feed(batch_id, old_gold, new_gold)` receives the report before and after.
+    is called once a version is complete (to point catalog views at it).
     """
 
     def __init__(
@@ -128,69 +37,32 @@ class ReplicaMerge:
         delete_mode: str = "default",
         refresh_gold: bool = True,
         quarantine_path: str | None = None,
-        on_publish: Callable[[int], None] | None = None,
-        feed: Callable[[int, DataFrame | None, DataFrame], None] | None = None,
-        keep_versions: int = 3,
+        on_publish: Callable[[Version], None] | None = None,
     ):
         self.store = store
-        self.keep_versions = max(2, keep_versions)
-        self.written: dict[str, list[int]] = {}
         self.name = uuid.uuid4().hex  # stands for the stream when batches are passed in directly
         self.rules = change_rules(delete_mode)
         self.refresh_gold = refresh_gold
         self.quarantine_path = quarantine_path
         self.on_publish = on_publish
-        self.feed = feed
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        s = self.store
-        stream = s.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or self.name
-        version = s.batch_version(stream, batch_id)
-        target = version_path(s.state_root, version)
-        if not committed(s.spark, target):
+        store = self.store
+        stream = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or self.name
+        if not store.applied(stream, batch_id):
             changes = batch.select(*BRONZE_SCHEMA.fieldNames()).persist()
             valid, rejected = split_valid(changes, self.rules)
             if self.quarantine_path:
-                rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={version - 1}")
-                expectation_report(changes, self.rules).write.mode("overwrite").parquet(
-                    f"{self.quarantine_path}_counts/batch={version - 1}"
-                )
-            prev = s.state(s.latest(s.state_root, below=version))
-            new_state = merge_state(prev, valid).select(*STATE_COLUMN_NAMES)
-            # Written as it comes out of the merge: untouched rows keep their
-            # files' split, so the state is never shuffled as a whole.
-            new_state.write.mode("overwrite").parquet(target)
+                name = f"batch={stream}.{batch_id}"
+                rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/{name}")
+                expectation_report(changes, self.rules).write.mode("overwrite").parquet(f"{self.quarantine_path}_counts/{name}")
+            store.append(valid, stream, batch_id)
             changes.unpersist()
-            self._wrote(s.state_root, version)
-        silver_path = version_path(s.silver_root, version)
-        if not committed(s.spark, silver_path):
-            write_partitioned(live_rows(s.state(version)), silver_path, "country", "overwrite")
-            self._wrote(s.silver_root, version)
+        version = store.current()
         if self.refresh_gold:
-            gold_path = version_path(s.gold_root, version)
-            old = s.latest(s.gold_root, below=version)
-            if not committed(s.spark, gold_path):
-                sales_report(s.silver(version)).write.mode("overwrite").parquet(gold_path)
-                self._wrote(s.gold_root, version)
-            if self.feed is not None:
-                self.feed(batch_id, s.gold(old) if old is not None else None, s.gold(version))
+            store.write_report(version, sales_report)
         if self.on_publish is not None:
             self.on_publish(version)
-        self._expire()
-
-    def _wrote(self, root: str, version: int) -> None:
-        self.written.setdefault(root, []).append(version)
-
-    def _expire(self) -> None:
-        """Remove versions this merge wrote itself, beyond the newest `keep_versions` of each layer.
-
-        Readers that started on a recent version keep it; versions from an
-        earlier run of the stream are left alone.
-        """
-        for root, versions in self.written.items():
-            versions.sort()
-            while len(versions) > self.keep_versions:
-                remove_written(self.store.spark, version_path(root, versions.pop(0)))
 
 
 def start_replica_stream(
@@ -206,18 +78,3 @@ def start_replica_stream(
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-
-
-def report_changes(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Products whose report totals differ between two report versions, with both totals."""
-    if old is None:
-        old = new.limit(0)
-    o = old.select("productno", F.col("total_quantity_sold").alias("old_quantity"),
-                   F.col("total_sales_value").alias("old_value"))
-    n = new.select("productno", F.col("total_quantity_sold").alias("new_quantity"),
-                   F.col("total_sales_value").alias("new_value"))
-    j = o.join(n, "productno", "full_outer")
-    changed = ~F.col("old_quantity").eqNullSafe(F.col("new_quantity")) | ~F.col("old_value").eqNullSafe(
-        F.col("new_value")
-    )
-    return j.filter(changed)

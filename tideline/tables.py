@@ -9,8 +9,10 @@ reader sees either the old or the new table, never a half-written one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,17 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def write_partitioned(
-    df: DataFrame, path: str, partition_by: str | None = "country", mode: str = "append"
+    df: DataFrame, path: str, partition_by: str | None = "country", mode: str = "append", order_by: Sequence[str] = ()
 ) -> None:
-    """Write Parquet, laid out by `partition_by`.
+    """Write Parquet, laid out by `partition_by`, with the rows of each file in order if asked.
 
     Rows are first rebalanced on the partition column: adaptive execution
     splits a skewed value over several tasks instead of sending it to one, and
     merges small ones, so each value gets few, well-sized files.
     """
     writer_df = df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
+    if order_by:
+        writer_df = writer_df.sortWithinPartitions(*order_by)
     w = writer_df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         w = w.partitionBy(partition_by)
@@ -79,6 +83,46 @@ def make_folder(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
 
 
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file in one step; False if there is one of that name.
+
+    The text is written aside and renamed without overwriting, as Spark does for the
+    batches of a stream, so of several writers one succeeds and readers never see half a file.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    target = fs.makeQualified(target)
+    aside = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(aside)
+    out.write(text.encode())
+    out.close()
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(aside, target, no_options)
+    except Py4JJavaError as e:
+        fs.delete(aside, False)
+        if "FileAlreadyExists" in e.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def remove_written(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote itself (callers pass only such paths)."""
     jvm = spark.sparkContext._jvm
@@ -141,6 +185,20 @@ def publish_table(
     spark.sql(f"REFRESH TABLE {name}")
 
 
+def publish_view(spark: SparkSession, name: str, query: str, comment: str = "", properties: dict[str, str] | None = None) -> None:
+    """Let a catalog view read `query` from now on.
+
+    An existing view is switched in one step: whoever reads it by name meets the old
+    rows or the new ones, never a missing table.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+        return
+    props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
+    spark.sql(f"CREATE VIEW {name} COMMENT '{comment}' {f'TBLPROPERTIES ({props})' if props else ''} AS {query}")
+
+
 def describe_published(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """One row per column of each published table: layer, position, name, type, partition flag.
 
