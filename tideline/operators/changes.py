@@ -116,8 +116,3 @@ def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
     touched = state.join(keys, "id", "left_semi")
     merged = latest_per_key(touched.select(*STATE_COLUMN_NAMES).unionByName(batch_state))
     return untouched.select(*STATE_COLUMN_NAMES).unionByName(merged)
-
-
-def purge_tombstones(state: DataFrame, horizon) -> DataFrame:
-    """Drop tombstones whose delete committed before `horizon`; keep live rows and recent tombstones."""
-    return state.filter(~F.col("deleted") | (F.col("operation_date") >= F.lit(horizon)))

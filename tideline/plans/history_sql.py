@@ -67,3 +67,22 @@ FROM winners WHERE ts >= {MS_2025_06_12}"""
 PURGE_TOMBSTONES_SQL = f"""WITH {winners_cte()}
 SELECT CAST(key AS VARCHAR) AS id, op = 'd' AS deleted, epoch_ms(ts) AS sequence, lsn
 FROM winners WHERE op <> 'd' OR ts >= {MS_2025_06_10}"""
+
+# Changes before the cut decide which keys are forgotten; a forgotten key goes on with later arrivals only.
+PURGE_RUNNING_REPLICA_SQL = f"""WITH {CHANGES_CTE.replace("SELECT coalesce", "SELECT EventProcessedUtcTime < '2025-06-10' AS early, coalesce")},
+first_part AS (SELECT *, row_number() OVER (PARTITION BY key {RANK_ORDER}) AS rn FROM valid WHERE early),
+forgotten AS (SELECT key FROM first_part WHERE rn = 1 AND op = 'd' AND ts < epoch_ms(TIMESTAMP '2025-06-09')),
+r AS (SELECT *, row_number() OVER (PARTITION BY key {RANK_ORDER}) AS rn FROM valid
+      WHERE NOT (early AND key IN (SELECT key FROM forgotten)))
+SELECT CAST(key AS VARCHAR) AS id, op = 'd' AS deleted, epoch_ms(ts) AS sequence, lsn FROM r WHERE rn = 1"""
+
+TABLE_SCHEMA_HISTORY_SQL = """WITH ch AS (
+  SELECT source.schema || '.' || source."table" AS table_name, source.ts_ms AS ts, after FROM db_changes
+  WHERE source.schema || '.' || source."table" IN (SELECT table_name FROM db_tables WHERE included)
+    AND source.ts_ms IS NOT NULL AND json_valid(after)),
+fields AS (SELECT table_name, ts, j.key AS column_name, j.type FROM ch, json_each(ch.after) AS j WHERE json_type(after) = 'OBJECT')
+SELECT table_name, column_name,
+       CASE WHEN type IN ('UBIGINT', 'BIGINT', 'HUGEINT') THEN 'BIGINT' WHEN type = 'VARCHAR' THEN 'STRING'
+            WHEN type IN ('OBJECT', 'ARRAY') THEN 'NESTED' ELSE type END AS type,
+       epoch_ms(min(ts)) AS first_seen, epoch_ms(max(ts)) AS last_seen, count(*) AS changes
+FROM fields GROUP BY ALL"""

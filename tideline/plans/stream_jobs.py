@@ -20,6 +20,7 @@ from tideline.operators.envelope import flatten_envelope, select_tables
 from tideline.operators.feed import report_changes_by_file
 from tideline.operators.quality import change_rules, expect_or_drop
 from tideline.operators.reports import sales_report
+from tideline.plans.history_jobs import instant, stored_sequences
 from tideline.plans.inputs import captured_bronze, include_list, included_topics, read_input, stream_input
 from tideline.schemas import (
     BRONZE_COLUMNS,
@@ -33,6 +34,7 @@ from tideline.schemas import (
 from tideline.session import new_work_dir, use_utc
 from tideline.sources import messages as msg
 from tideline.sources.landing import land_changes
+from tideline.sources.snapshot import chunks_to_bronze
 from tideline.streaming.bronze import start_bronze_stream
 from tideline.streaming.counts import start_hourly_counts
 from tideline.streaming.publish import CatalogPublisher
@@ -94,6 +96,47 @@ def silver_replica_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.silver()
 
 
+def purge_running_replica(
+    spark: SparkSession, data_dir: str, purged_at: str = "2025-06-10", horizon: str = "2025-06-09T00:00:00Z"
+) -> DataFrame:
+    """The merge state of a replica whose old tombstones were dropped between two stretches of its change stream.
+
+    Changes landed before `purged_at` are applied, keys deleted before `horizon` are forgotten, and
+    the stream goes on with the rest. The store notes what it has taken, so no change is lost or taken
+    twice, whenever the purge runs.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "purge_running_replica")
+    changes = select_tables(stream_input(spark, data_dir, "shop_changes", LANDED_ENVELOPE_SCHEMA), include_list(spark, data_dir))
+    store = ReplicaStore(spark, f"{work}/replica")
+    merge = ReplicaMerge(store, refresh_gold=False)
+    early = F.col("EventProcessedUtcTime") < purged_at
+    start_replica_stream(flatten_envelope(changes.where(early)), merge, f"{work}/checkpoints/before").awaitTermination()
+    store.purge(instant(horizon))
+    start_replica_stream(flatten_envelope(changes.where(~early)), merge, f"{work}/checkpoints/after").awaitTermination()
+    return stored_sequences(store.state())
+
+
+def backfill_running_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A replica filled with existing source rows, chunk by chunk, while its change stream runs.
+
+    Two streams share the store, each with a checkpoint of its own: one applies changes, the other chunks. A
+    stopped backfill goes on with the chunks it hasn't taken.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "backfill_running_replica")
+    changes = select_tables(stream_input(spark, data_dir, "shop_changes", LANDED_ENVELOPE_SCHEMA), include_list(spark, data_dir))
+    chunks = stream_input(spark, data_dir, "table_chunks", read_input(spark, data_dir, "table_chunks").schema)
+    store = ReplicaStore(spark, f"{work}/replica")
+    streams = [
+        start_replica_stream(rows, ReplicaMerge(store, refresh_gold=False), f"{work}/checkpoints/{name}")
+        for name, rows in (("changes", flatten_envelope(changes)), ("chunks", chunks_to_bronze(chunks)))
+    ]
+    for stream in streams:
+        stream.awaitTermination()
+    return store.silver()
+
+
 def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed Parquet envelopes appended to bronze under a checkpoint, and bronze published."""
     use_utc(spark)

@@ -5,7 +5,7 @@ store once all input is processed.
 """
 
 from tideline.plans.landing_sql import num, row, txt
-from tideline.plans.replica_sql import RANK_ORDER, SALES_REPORT_SQL, SILVER_REPLICA_SQL
+from tideline.plans.replica_sql import RANK_ORDER, SALES_REPORT_SQL, SILVER_REPLICA_SQL, winners_cte
 
 CDC_SALES_REPORT_STREAM_SQL = SALES_REPORT_SQL
 SILVER_REPLICA_STREAM_SQL = SILVER_REPLICA_SQL
@@ -110,3 +110,16 @@ j AS (SELECT coalesce(f.id, c.id) AS id, f.id IS NOT NULL AS hf, c.id IS NOT NUL
       FROM full_r f FULL OUTER JOIN comp_r c ON f.id = c.id)
 SELECT id, CASE WHEN NOT hc THEN 'lost' WHEN NOT hf THEN 'revived' ELSE 'stale' END AS status
 FROM j WHERE NOT hc OR NOT hf OR NOT same"""
+
+# Chunk rows count as snapshot reads at their chunk's low mark.
+BACKFILL_RUNNING_REPLICA_SQL = "WITH " + winners_cte().replace(
+    "FROM shop_changes\n  WHERE",
+    """FROM (SELECT before, after, source, op, EventEnqueuedUtcTime FROM shop_changes UNION ALL
+        SELECT NULL, {'id': id, 'transactionno': transactionno, 'date': date, 'productno': productno,
+         'productname': productname, 'price': price, 'quantity': quantity, 'customerno': customerno,
+         'country': country},
+         {'version': NULL, 'connector': NULL, 'name': NULL, 'ts_ms': low_ts_ms, 'snapshot': 'true',
+          'db': NULL, 'schema': 'public', 'table': 'order_lines', 'txId': NULL, 'lsn': low_lsn, 'xmin': NULL},
+         'r', NULL FROM table_chunks) sc
+  WHERE""",
+) + " SELECT * FROM silver"

@@ -8,10 +8,10 @@ row can never outrank a real change committed while the copy was made.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.schemas import ROW_FIELD_NAMES, ROW_TYPE, SOURCE_TYPE
+from tideline.schemas import BRONZE_COLUMN_NAMES, ROW_FIELD_NAMES, ROW_FIELDS, ROW_TYPE, SOURCE_TYPE
 
 
 def snapshot_to_changes(
@@ -52,18 +52,17 @@ def snapshot_to_changes(
     )
 
 
-def read_jdbc_table(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    partition_column: str,
-    lower: int,
-    upper: int,
-    partitions: int,
-    properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """Read a database table in parallel ranges of a numeric key, one task per range."""
-    return spark.read.jdbc(
-        url, table, column=partition_column, lowerBound=lower, upperBound=upper,
-        numPartitions=partitions, properties=properties or {},
-    )
+def chunks_to_bronze(chunks: DataFrame) -> DataFrame:
+    """Bronze rows for source rows that were read in chunks while changes went on.
+
+    Each row counts as a snapshot read at its chunk's low mark (`low_ts_ms`, `low_lsn`), the log position
+    noted before the chunk was read. The row may be newer than that, but every change that could have made it
+    so is in the log after the mark and outranks it. So chunks and changes can be merged in any order, and
+    repeatedly.
+    """
+    text = ("id", "customerno")
+    columns = [F.col(n).cast("string" if n in text else t).alias(n) for n, t in ROW_FIELDS]
+    return chunks.select(
+        *columns, F.lit("r").alias("op"), F.timestamp_millis("low_ts_ms").alias("operation_date"),
+        F.lit(None).cast("string").alias("EventEnqueuedUtcTime"), F.col("low_lsn").alias("_lsn"),
+    ).select(*BRONZE_COLUMN_NAMES)
