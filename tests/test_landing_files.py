@@ -211,11 +211,12 @@ def test_known_schema_grows_and_inspects_only_new_files(spark, scratch):
     put("a.json", '{"op":"c","after":{"id":1,"colour":"red"}}\n', now - 5000)
     first = landing.known_schema(spark, folder, "jsonl", f"{scratch}/schema")
     assert "colour" in first["after"].dataType.fieldNames()
-    put("late.json", '{"op":"c","after":{"id":2,"unseen":1}}\n', now - 5000)  # dated before the first look
     assert landing.known_schema(spark, folder, "jsonl", f"{scratch}/schema") == first
+    os.remove(f"{folder}/a.json")  # what it held stays known, without another look
+    put("late.json", '{"op":"c","after":{"id":2,"unseen":1}}\n', now - 5000)  # copied in with an old date
     put("b.json", '{"op":"c","after":{"id":3,"size":7}}\n', now + 5)
     fields = landing.known_schema(spark, folder, "jsonl", f"{scratch}/schema")["after"].dataType.fieldNames()
-    assert fields[-2:] == ["colour", "size"]
+    assert fields[-3:] == ["colour", "size", "unseen"]
 
 
 def test_set_apart_records_are_counted(spark, scratch, sf_small):

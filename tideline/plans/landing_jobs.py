@@ -54,7 +54,8 @@ def ingest_json_lines(spark: SparkSession, data_dir: str, work: str) -> DataFram
 def json_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest raw JSON landing records into the bronze table."""
     work = new_work_dir(spark, "json_landing_to_bronze")
-    write_partitioned(ingest_json_lines(spark, data_dir, work).select(*BRONZE_COLUMN_NAMES), f"{work}/bronze")
+    write_partitioned(ingest_json_lines(spark, data_dir, work).select(*BRONZE_COLUMN_NAMES), f"{work}/bronze",
+                      mode="overwrite")
     return read_layer(spark, f"{work}/bronze", BRONZE_SCHEMA)
 
 

@@ -66,18 +66,27 @@ SELECT CAST(key AS VARCHAR) AS id, after.transactionno AS transactionno, after.d
        epoch_ms(ts) AS operation_date, enq AS EventEnqueuedUtcTime, lsn AS _lsn
 FROM ch"""
 
-JSON_LANDING_SALES_REPORT_SQL = f"""WITH {INCLUDED_ENVELOPES},
+# The newest valid change of each key.
+JSON_WINNERS_CTE = f"""{INCLUDED_ENVELOPES},
 v AS (SELECT *, CASE op WHEN 'd' THEN 4 WHEN 'u' THEN 3 WHEN 'c' THEN 2 WHEN 'r' THEN 1 ELSE 0 END AS oprank,
              struct_extract(after, 'id') AS aid
       FROM ch WHERE key IS NOT NULL AND ts IS NOT NULL
         AND (op = 'd' OR (after.transactionno IS NOT NULL AND after.date IS NOT NULL
              AND after.productno IS NOT NULL AND after.productname IS NOT NULL AND after.price IS NOT NULL
              AND after.quantity IS NOT NULL AND after.country IS NOT NULL AND after.country <> ''))),
-w AS (SELECT *, row_number() OVER (PARTITION BY key {RANK_ORDER}) AS rn FROM v)
+w AS (SELECT *, row_number() OVER (PARTITION BY key {RANK_ORDER}) AS rn FROM v)"""
+
+JSON_LANDING_SALES_REPORT_SQL = f"""WITH {JSON_WINNERS_CTE}
 SELECT after.productno AS productno, CAST(sum(after.quantity) AS BIGINT) AS total_quantity_sold,
        sum(after.price * after.quantity) AS total_sales_value
 FROM w WHERE rn = 1 AND op <> 'd' GROUP BY 1"""
 
+CONTINUOUS_JSON_FLOW_SQL = f"""WITH {JSON_WINNERS_CTE}
+SELECT CAST(key AS VARCHAR) AS id, after.transactionno AS transactionno, after.date AS date, after.productno AS productno,
+       after.productname AS productname, after.price AS price, CAST(after.customerno AS VARCHAR) AS customerno,
+       after.quantity AS quantity, after.country AS country, op
+FROM w WHERE rn = 1 AND op <> 'd'"""
+
 # Leaf values of every readable record: (file_path, line_no, path, JSON type).
 LEAVES_CTE = RECORDS_CTE + """,
 t AS (SELECT j.file_path, j.line_no, substr(jt.fullkey, 3) AS path, jt.type

@@ -37,6 +37,7 @@ from tideline.sources.landing import land_changes
 from tideline.sources.snapshot import chunks_to_bronze
 from tideline.streaming.bronze import start_bronze_stream
 from tideline.streaming.counts import start_hourly_counts
+from tideline.streaming.flow import start_line_flow
 from tideline.streaming.publish import CatalogPublisher
 from tideline.streaming.replica import ReplicaMerge, start_replica_stream
 from tideline.streaming.store import ReplicaStore
@@ -137,6 +138,17 @@ def backfill_running_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.silver()
 
 
+def continuous_json_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole flow from growing JSON landing files; the published replica, read by name."""
+    use_utc(spark)
+    lines = stream_input(spark, data_dir, "landing_lines", read_input(spark, data_dir, "landing_lines").schema)
+    work = new_work_dir(spark, "continuous_json_flow")
+    *streams, _ = start_line_flow(lines, include_list(spark, data_dir), work)
+    for stream in streams:
+        stream.awaitTermination()
+    return spark.table("shop_lines.silver")
+
+
 def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed Parquet envelopes appended to bronze under a checkpoint, and bronze published."""
     use_utc(spark)

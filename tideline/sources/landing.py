@@ -19,7 +19,6 @@ null while the rest of its record survives.
 from __future__ import annotations
 
 import json
-import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -68,42 +67,39 @@ def read_landing(
     return reader.option("mode", "PERMISSIVE").option("multiLine", fmt == "json_array").json(path)
 
 
-def files_schema(spark: SparkSession, path: str, fmt: str, since: float | None = None) -> T.StructType:
-    """Schema of the files in a landing folder, merged over all files (a distributed inference).
-
-    With `since`, only files modified after that time (seconds since 1970) count.
-    """
+def files_schema(spark: SparkSession, path: str | list[str], fmt: str) -> T.StructType:
+    """Schema of landing files or of all files in a landing folder, merged (a distributed inference)."""
     reader = spark.read.option("recursiveFileLookup", "true")
-    if since is not None:
-        after = time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime(since))
-        reader = reader.option("modifiedAfter", after).option("timeZone", "UTC")
     if fmt == "parquet":
-        return reader.option("mergeSchema", "true").parquet(path).schema
+        return reader.option("mergeSchema", "true").parquet(*([path] if isinstance(path, str) else path)).schema
     return reader.option("multiLine", fmt == "json_array").json(path).schema
 
 
-CLOCK_MARGIN = 600
-"""Seconds by which the clocks of the store and of this process may differ."""
-
-
 def known_schema(spark: SparkSession, path: str, fmt: str, memory: str) -> T.StructType:
     """The declared schema and every field seen in a JSON landing folder so far.
 
-    `memory` is a folder that keeps the schema between calls, so that each call
-    inspects only files that landed since the one before.
+    `memory` is a folder that keeps the schema and the names of the inspected files between calls, so each
+    call inspects only new files, however old they look. The names of new files pass through the
+    driver, as they do whenever Spark reads a folder.
     """
-    now = int(time.time())
-    seen = max((int(name.removeprefix("at=")) for name in child_names(spark, memory) if name.startswith("at=")), default=None)
-    known, since = JSON_LANDING_SCHEMA, None
-    if seen is not None:
-        known = T.StructType.fromJson(json.loads(spark.read.parquet(f"{memory}/at={seen}").head()["schema"]))
-        since = seen - CLOCK_MARGIN
+    runs = sorted(int(n.removeprefix("run=")) for n in child_names(spark, f"{memory}/schema") if n.startswith("run="))
+    known, files = JSON_LANDING_SCHEMA, spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    if runs:
+        known = T.StructType.fromJson(json.loads(spark.read.parquet(f"{memory}/schema/run={runs[-1]}").head()["schema"]))
+    if child_names(spark, f"{memory}/files"):
+        files = files.join(spark.read.schema("path string").parquet(f"{memory}/files"), "path", "left_anti")
+    new = [r["path"] for r in files.collect()]
+    if not new:
+        return known
     try:
-        known = merge_schemas(known, files_schema(spark, path, fmt, since))
+        known = merge_schemas(known, files_schema(spark, new, fmt))
     except AnalysisException as nothing:
         if nothing.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    spark.createDataFrame([(known.json(),)], "schema string").coalesce(1).write.mode("overwrite").parquet(f"{memory}/at={now}")
+    # The schema first: a file counts as inspected only once its fields are kept.
+    run = (runs or [0])[-1] + 1
+    spark.createDataFrame([(known.json(),)], "schema string").coalesce(1).write.parquet(f"{memory}/schema/run={run}")
+    spark.createDataFrame([(p,) for p in new], "path string").write.mode("append").parquet(f"{memory}/files")
     return known
 
 
@@ -130,13 +126,16 @@ def landing_records(lines: DataFrame) -> DataFrame:
     by adaptive execution when they are small). Empty lines are not records.
     """
     first = lines.groupBy("file_path").agg(
-        F.min_by(F.col("text").startswith("["), "line_no").alias("_array")
+        F.min_by(F.col("text").startswith("["), "line_no").alias("is_array")
     )
-    nonempty = lines.filter(F.length(F.trim("text")) > 0)
-    joined = nonempty.join(first, "file_path")
+    return records_of_lines(lines.join(first, "file_path"))
+
+
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """Records of landing lines whose file is known to be an array or not (`is_array`)."""
     stripped = F.regexp_replace(F.regexp_replace("text", r"^\s*\[", ""), r"[,\]]\s*$", "")
-    return joined.select(
-        "file_path", "line_no", F.when(F.col("_array"), stripped).otherwise(F.col("text")).alias("record")
+    return lines.filter(F.length(F.trim("text")) > 0).select(
+        "file_path", "line_no", F.when(F.col("is_array"), stripped).otherwise(F.col("text")).alias("record")
     )
 
 

@@ -123,6 +123,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def move_written(spark: SparkSession, source: str, target: str) -> None:
+    """Let a folder this process wrote appear under another name, in one step on stores that rename folders so."""
+    jvm = spark.sparkContext._jvm
+    old, new = (jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    fs = new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def remove_written(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote itself (callers pass only such paths)."""
     jvm = spark.sparkContext._jvm
