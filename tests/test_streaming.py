@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import threading
 
 import pytest
@@ -269,6 +270,20 @@ def test_purge_keeps_changes_that_arrive_meanwhile(spark, scratch, monkeypatch):
     assert store.purge(day).number == store.current().number
 
 
+def test_report_kept_from_changes_equals_a_full_one(spark, scratch):
+    r = random.Random(5)
+    store = ReplicaStore(spark, f"{scratch}/replica", buckets=2, max_sets=3)
+    merge = ReplicaMerge(store)
+    for n in range(9):  # made-up changes in any order: products change, rows go and come back, old changes arrive late
+        events = [envelope(r.choice("cuud"), key := r.randrange(12), r.randrange(100), after=row(
+            key, productno=r.randrange(4), price=r.choice([0.1, 0.2, 19.99, 1 / 3]), quantity=r.choice([-2, 1, 3, 10**12])))
+            for _ in range(r.randrange(1, 6))]
+        apply(merge, spark, events, n)
+        value = F.sum(F.col("price").cast("decimal(28,10)") * F.col("quantity").cast("decimal(19,0)")).cast("double")
+        full = store.silver().groupBy("productno").agg(F.sum("quantity"), value)
+        assert sorted(map(tuple, store.gold().collect())) == sorted(map(tuple, full.collect()))
+
+
 def test_readers_by_name_never_meet_a_gap(spark, scratch):
     from tideline.streaming.flow import start_flow
 

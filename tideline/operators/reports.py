@@ -6,6 +6,8 @@ shuffle carries one row per group per task whatever the skew of the group.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,25 @@ def sales_report(silver: DataFrame) -> DataFrame:
     )
 
 
+def product_totals(live: DataFrame, sign: int = 1) -> DataFrame:
+    """Live rows, units and value per product, value in exact decimals (six places a row): sums that can be taken back.
+
+    With `sign` -1 the totals are those to take off a report when these rows go.
+    """
+    value = F.col("price").cast("decimal(28,10)") * F.col("quantity").cast("decimal(19,0)")
+    return live.groupBy("productno").agg(
+        F.sum(F.lit(sign)).alias("live_rows"), F.sum(F.col("quantity") * sign).alias("total_quantity_sold"),
+        F.sum(value * sign).cast("decimal(38,6)").alias("value"))
+
+
+def combined_totals(*parts: DataFrame) -> DataFrame:
+    """Totals of several parts as one report with the columns of `sales_report` besides; products without live rows go."""
+    columns = ("live_rows", "total_quantity_sold", "value")
+    total = reduce(DataFrame.unionByName, (p.select("productno", *columns) for p in parts)).groupBy("productno").agg(
+        *[F.sum(c).cast("decimal(38,6)" if c == "value" else "bigint").alias(c) for c in columns])
+    return total.where("live_rows > 0").withColumn("total_sales_value", F.col("value").cast("double"))
+
+
 def sales_by_country(silver: DataFrame) -> DataFrame:
     """Rows, units and value per country exactly as stored."""
     return silver.groupBy("country").agg(

@@ -19,7 +19,6 @@ from tideline.operators.changes import latest_per_key, live_rows
 from tideline.operators.envelope import flatten_envelope, select_tables
 from tideline.operators.feed import report_changes_by_file
 from tideline.operators.quality import change_rules, expect_or_drop
-from tideline.operators.reports import sales_report
 from tideline.plans.history_jobs import instant, stored_sequences
 from tideline.plans.inputs import captured_bronze, include_list, included_topics, read_input, stream_input
 from tideline.schemas import (
@@ -174,7 +173,7 @@ def full_refresh_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     run_stream_flow(spark, data_dir, f"{root}/run-1", database="shop_refresh")
     rebuilt = run_stream_flow(spark, data_dir, f"{root}/run-2", refresh_gold=False, publish=False)
     # The rebuilt layers are complete: switch the catalog from the old bronze and silver to them, then the report.
-    rebuilt.write_report(rebuilt.current(), sales_report)
+    rebuilt.write_report(rebuilt.current())
     CatalogPublisher(spark, rebuilt, "shop_refresh", f"{root}/run-2/bronze")(rebuilt.current())
     return rebuilt.silver()
 

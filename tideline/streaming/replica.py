@@ -17,7 +17,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tideline.operators.quality import change_rules, expectation_report, split_valid
-from tideline.operators.reports import sales_report
 from tideline.schemas import BRONZE_SCHEMA
 from tideline.streaming.store import ReplicaStore, Version
 
@@ -27,7 +26,7 @@ class ReplicaMerge:
 
     Rejected changes of each batch go to `quarantine_path/batch=<stream>.<number>` with the
     rules they failed, and per-rule counts to `<quarantine_path>_counts`.
-    `refresh_gold` recomputes the report after each batch; `on_publish(version)`
+    `refresh_gold` brings the report up to date after each batch; `on_publish(version)`
     is called once a version is complete (to point catalog views at it).
     """
 
@@ -60,7 +59,7 @@ class ReplicaMerge:
             changes.unpersist()
         version = store.current()
         if self.refresh_gold:
-            store.write_report(version, sales_report)
+            store.write_report(version)
         if self.on_publish is not None:
             self.on_publish(version)
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.changes import live_rows, merged_changes, state_columns, winning_changes
+from tideline.operators.reports import combined_totals, product_totals
 from tideline.schemas import BRONZE_SCHEMA, GOLD_SCHEMA
 from tideline.tables import child_names, committed, create_once, read_text, remove_written, version_path, write_partitioned
 
@@ -206,20 +207,46 @@ class ReplicaStore:
     def report_path(self, number: int) -> str:
         return version_path(f"{self.root}/gold", number)
 
-    def write_report(self, version: Version, report: Callable[[DataFrame], DataFrame]) -> None:
-        """Store the report of a version, unless it is there."""
+    def write_report(self, version: Version) -> None:
+        """Store the report of a version, unless it is there: units and value per product.
+
+        The report before it is brought up to date from what has changed since. Without one, all live rows count.
+        """
         path = self.report_path(version.number)
-        if not committed(self.spark, path):
-            report(self.silver(version)).write.mode("overwrite").parquet(path)
-            self.reports.append(version.number)
-            while len(self.reports) > self.keep_versions:
-                remove_written(self.spark, self.report_path(self.reports.pop(0)))
+        if committed(self.spark, path):
+            return
+        older = [n for n in self._reports() if version.number - self.keep_versions < n < version.number]
+        before = self.version(older[-1]) if older else None
+        if before is None:
+            report = combined_totals(product_totals(self.silver(version)))
+        else:
+            report = combined_totals(self.spark.read.parquet(self.report_path(before.number)), *self._difference(before, version))
+        report.write.mode("overwrite").parquet(path)
+        self.reports.append(version.number)
+        while len(self.reports) > self.keep_versions:
+            remove_written(self.spark, self.report_path(self.reports.pop(0)))
+
+    def _difference(self, before: Version, after: Version) -> tuple[DataFrame, DataFrame]:
+        """Totals of the rows that went and of those that came between two versions."""
+        added, touched = {}, {}
+        for bucket, names in after.sets.items():
+            old = before.sets.get(bucket, [])
+            if names != old:
+                touched[bucket] = old
+                added[bucket] = names[len(old):] if names[:len(old)] == old else names  # all of it, once compacted
+        new = merged_changes(self._read(added))
+        old = merged_changes(self._read(touched).join(new.select("id"), "id", "left_semi"))
+        now = merged_changes(old.union(new))
+        return product_totals(live_rows(state_columns(old)), -1), product_totals(live_rows(state_columns(now)))
+
+    def _reports(self) -> list[int]:
+        """Numbers of the versions whose report is complete, ascending."""
+        numbers = sorted(int(n[2:]) for n in child_names(self.spark, f"{self.root}/gold") if n.startswith("v="))
+        return [n for n in numbers if committed(self.spark, self.report_path(n))]
 
     def gold(self) -> DataFrame:
         """The newest report."""
-        numbers = [int(n[2:]) for n in child_names(self.spark, f"{self.root}/gold") if n.startswith("v=")]
-        done = [n for n in sorted(numbers, reverse=True) if committed(self.spark, self.report_path(n))]
-        return self.spark.read.schema(GOLD_SCHEMA).parquet(self.report_path(done[0]))
+        return self.spark.read.schema(GOLD_SCHEMA).parquet(self.report_path(self._reports()[-1]))
 
     def _expire(self, newest: Version) -> None:
         """Remove versions and sets that this store object wrote itself and that none of the newest versions uses.
