@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.operators.baskets import bought_together
 from tideline.operators.changes import apply_changes, latest_per_key
 from tideline.operators.quality import change_rules, expect_or_drop
 from tideline.operators.reports import (
@@ -96,6 +97,11 @@ def top_products_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_products_by_sales(sales_report(replica(spark, data_dir)), 10)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most often found in the same transactions as each product."""
+    return bought_together(replica(spark, data_dir))
+
+
 def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return _product_name_variants(replica(spark, data_dir))
 

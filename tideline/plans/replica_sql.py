@@ -132,3 +132,11 @@ p AS (SELECT productno, count(DISTINCT productname) AS spellings,
         count(DISTINCT upper(trim(regexp_replace(productname, '\\s+', ' ', 'g')))) AS normalized
       FROM silver GROUP BY 1)
 SELECT * FROM p WHERE spellings > 1"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH {WINNERS_CTE},
+items AS (SELECT DISTINCT transactionno, productno FROM silver),
+held AS (SELECT productno, count(*) AS held FROM items GROUP BY 1),
+pairs AS (SELECT a.productno, b.productno AS partner, count(*) AS baskets
+          FROM items a JOIN items b ON a.transactionno = b.transactionno AND a.productno <> b.productno GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY productno ORDER BY baskets DESC, partner) AS rank FROM pairs)
+SELECT productno, rank, partner, baskets, baskets / held AS share FROM r JOIN held USING (productno) WHERE rank <= 10"""
