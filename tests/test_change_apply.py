@@ -5,11 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.operators.changes import STATE_COLUMN_NAMES, latest_per_key, live_rows, merge_state
+from tideline.operators.changes import STATE_COLUMN_NAMES, STATE_SCHEMA, latest_per_key, live_rows, merge_state
 from tideline.operators.envelope import flatten_envelope, select_tables
 from tideline.operators.quality import change_rules, expect_or_drop, expectation_report
 from tideline.operators.reports import sales_report
-from tideline.streaming.replica import STATE_SCHEMA
 
 from helpers import changes_df, envelope, row
 

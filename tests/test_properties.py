@@ -5,10 +5,9 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tideline.operators.changes import STATE_COLUMN_NAMES, latest_per_key, live_rows, merge_state
+from tideline.operators.changes import STATE_COLUMN_NAMES, STATE_SCHEMA, latest_per_key, live_rows, merge_state
 from tideline.operators.envelope import flatten_envelope
 from tideline.operators.quality import change_rules, expect_or_drop, split_valid
-from tideline.streaming.replica import STATE_SCHEMA
 
 from helpers import changes_df, envelope, row
 
