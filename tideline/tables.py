@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Cap on rows per output file, so one dominant partition value (a country
 # holding most rows) still yields files of bounded size.
