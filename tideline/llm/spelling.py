@@ -162,7 +162,9 @@ def group_variants(words: DataFrame, least_length: int = 6, least_count: int = 5
                     own.append(np.full(len(found[-1]), key))
             yield pa.RecordBatch.from_pydict({"key": np.concatenate(own), "near_key": np.concatenate(found)})
 
-    passed = vocabulary.select("word", "key").mapInArrow(look_up, "key long, near_key long").distinct()
+    # Looking up takes long for few bytes, so the words are dealt out to more tasks than their files would give.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    passed = vocabulary.select("word", "key").repartition(tasks, "key").mapInArrow(look_up, "key long, near_key long").distinct()
     near = vocabulary.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("key").alias("near_key"))
     pairs = stored(
         passed.join(near, "near_key").join(vocabulary, "key").where(F.levenshtein("word", "near", 1) == 1)
