@@ -8,7 +8,7 @@ from corpus_pipeline import drop_near_duplicates
 from tideline.llm import gru
 from tideline.llm.chat_formatting import format_conversations, locate_turns, marked_turns, read_back, read_turns
 from tideline.llm.components import connected_components
-from tideline.llm.passages import remove_repeated_passages, sentences
+from tideline.llm.passages import remove_repeated_passages, repeats, sentences
 from tideline.llm.simhash import group_near_duplicates, near_links
 from tideline.llm.toxicity import ToxicityModel
 
@@ -74,6 +74,12 @@ def test_repeated_passage_stays_once(spark):
     assert got[2]["text"].split() == ["Other", "start.", "Other", "end."] and got[2]["n_removed"] == 9
 
 
+def test_runs_that_share_one_hash_by_chance_stay(spark):
+    rows = [(7, 1, 1, 10, 0, 3), (7, 2, 2, 20, 4, 7), (7, 2, 3, 30, 5, 8), (8, 1, 4, 40, 0, 3), (8, 2, 5, 50, 0, 3)]
+    every = spark.createDataFrame(rows, "span long, check int, doc_id long, row long, start int, end int")
+    assert [(r["row"], r["removed"]) for r in repeats(every).collect()] == [(30, [(5, 8)])]
+
+
 def test_repeated_passage_within_long_sentences(spark):
     # Invented words. The passage has 52 of them and no mark, and begins after 0 to 29 other words of its sentence.
     passage = [f"shared{i}" for i in range(52)]

@@ -78,8 +78,8 @@ def sentences(text: str) -> list[tuple[str, int]]:
     return out
 
 
-def runs(parts: list[tuple[str, int]], least: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First sentence, end (exclusive) and hash of each shortest run, in both directions."""
+def runs(parts: list[tuple[str, int]], least: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First sentence, end (exclusive) and two independent hashes of each shortest run, in both directions."""
     n = len(parts)
     before = np.concatenate(([0], np.cumsum([w for _, w in parts])))
     i = np.arange(n)
@@ -89,11 +89,29 @@ def runs(parts: list[tuple[str, int]], least: int, words: int) -> tuple[np.ndarr
     backward = starts >= 0
     spans = np.unique(np.concatenate((i[forward] * (n + 1) + ends[forward], starts[backward] * (n + 1) + i[backward] + 1)))
     start, end = spans // (n + 1), spans % (n + 1)
-    hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(s.lower().split())) for s, _ in parts], dtype=np.uint64)
+    digests = b"".join(xxhash.xxh3_128_digest(" ".join(s.lower().split())) for s, _ in parts)
+    hashes = np.frombuffer(digests, ">u8").astype(np.uint64).reshape(n, 2)
     up, down = (np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n, b, np.uint64)))) for b in (_BASE, _INVERSE))
     # Sums of hash * base^place, divided by base^start: equal runs have equal values wherever they stand.
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[:n])))
-    return start, end, (sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64)
+    sums = np.concatenate((np.zeros((1, 2), np.uint64), np.cumsum(hashes * up[:n, None], axis=0)))
+    spans = (sums[end] - sums[start]) * down[start, None] + (end - start).astype(np.uint64)[:, None]
+    return start, end, spans[:, 0], spans[:, 1] >> np.uint64(32)
+
+
+def repeats(every: DataFrame) -> DataFrame:
+    """Per row, the spans of sentences that stand elsewhere before: row, removed.
+
+    `every` holds a stored run per row: span and check (its hashes), doc_id, row, start, end. Most runs
+    are unique, so their hashes alone are counted first, and only runs with a repeated one go on.
+    Two runs are equal if 96 bits of hash agree.
+    """
+    repeated = stored(every.groupBy("span").count().where("count > 1").select("span"), "repeated-spans", release=True)
+    found = stored(every.join(repeated, "span"), "repeated-runs", release=True)
+    place = F.struct("doc_id", "row", "start")
+    first = found.groupBy("span", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return stored(
+        found.join(first, ["span", "check"]).where(place != F.col("first"))
+        .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("removed")), "repeated-passages", release=True)
 
 
 def remove_repeated_passages(docs: DataFrame, least: int = 3, words: int = 25,
@@ -114,22 +132,17 @@ def remove_repeated_passages(docs: DataFrame, least: int = 3, words: int = 25,
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                found = [runs(sentences(t), least, words) if t else (np.empty(0, np.int64),) * 3
+                found = [runs(sentences(t), least, words) if t else (np.empty(0, np.int64),) * 4
                          for t in part.column("text").to_pylist()]
-                each = np.repeat(np.arange(len(found)), [len(start) for start, _, _ in found])
-                start, end, span = (np.concatenate(c) for c in zip(*found))
+                each = np.repeat(np.arange(len(found)), [len(start) for start, *_ in found])
+                start, end, span, check = (np.concatenate(c) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(span.astype(np.uint64).view(np.int64)), part.column("doc_id").take(pa.array(each)),
+                    [pa.array(span.astype(np.uint64).view(np.int64)), pa.array(check.astype(np.uint32).view(np.int32)), part.column("doc_id").take(pa.array(each)),
                      part.column("row").take(pa.array(each)), pa.array(start, pa.int32()), pa.array(end, pa.int32())],
-                    names=["span", "doc_id", "row", "start", "end"])
+                    names=["span", "check", "doc_id", "row", "start", "end"])
 
-    every = stored(rows.mapInArrow(spans, "span long, doc_id long, row long, start int, end int"), "passage-runs")
-    place = F.struct("doc_id", "row", "start")
-    repeated = every.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("span", "first")
-    removed = (
-        every.join(repeated, "span").where(place != F.col("first"))
-        .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("removed"))
-    )
+    every = stored(rows.mapInArrow(spans, "span long, check int, doc_id long, row long, start int, end int"), "passage-runs")
+    removed = repeats(every)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

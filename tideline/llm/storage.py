@@ -11,14 +11,26 @@ SMALL_ROWS = 50_000
 """Narrow rows (a few numbers or a short name each) that may be copied to every task."""
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+"""Whether Spark removes the shuffle files of a query when the query has ended."""
+
+
+def stored(df: DataFrame, job: str, release: bool = False) -> DataFrame:
     """`df` written to a fresh folder under the shared checkpoint folder, and read back.
 
     This cuts the lineage: a lost executor costs a new read, and later branches
-    see the same rows without computing them again.
+    see the same rows without computing them again. With `release`, the shuffle
+    files of the write, which nothing reads any more, go at once.
     """
     path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_REMOVE_SHUFFLES, "false")
+    try:
+        if release:
+            conf.set(_REMOVE_SHUFFLES, "true")
+        df.write.parquet(path)
+    finally:
+        conf.set(_REMOVE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
