@@ -77,8 +77,7 @@ def write_token_files(docs: DataFrame, spec: str, path: str, end_id: int, block:
             yield _block(shard, number, doc_ids, parts, width)
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), whole(F.col(text)).alias("text"))
-    tie = F.xxhash64("text")
-    (rows.repartitionByRange("doc_id", tie).sortWithinPartitions("doc_id", tie)
+    (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
      .mapInArrow(encode, BLOCK_SCHEMA).write.parquet(path))
 
 
