@@ -9,9 +9,11 @@ the full layered flow and writes every layer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideline.operators.baskets import bought_together
 from tideline.operators.changes import apply_changes, latest_per_key
+from tideline.operators.comparison import count_by_status, differing_rows
 from tideline.operators.quality import change_rules, expect_or_drop
 from tideline.operators.reports import (
     product_name_variants as _product_name_variants,
@@ -24,7 +26,7 @@ from tideline.operators.reports import (
     top_products_by_sales as _top_products_by_sales,
 )
 from tideline.plans.flow import FlowTables, build_silver, run_batch_flow, write_bronze
-from tideline.plans.inputs import captured_bronze
+from tideline.plans.inputs import captured_bronze, read_input
 from tideline.schemas import SILVER_SCHEMA
 from tideline.session import new_work_dir
 from tideline.tables import describe_published, read_layer
@@ -102,6 +104,22 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return bought_together(replica(spark, data_dir))
 
 
+def replica_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in which the replica differs from the source table at the end of the capture.
+
+    The differences and their counts are kept as two tables, `differences` and `counts`, in the run's folder.
+    """
+    folder = new_work_dir(spark, "replica_source_check")
+    source = read_input(spark, data_dir, "source_rows_end")
+    live = replica(spark, data_dir)
+    live.select(*[F.col(f.name).cast(f.dataType) for f in source.schema]).write.parquet(f"{folder}/replica")
+    found, compared = differing_rows(source, spark.read.schema(source.schema).parquet(f"{folder}/replica"))
+    found.write.parquet(f"{folder}/differences")
+    differences = spark.read.schema(found.schema).parquet(f"{folder}/differences")
+    count_by_status(differences, compared).write.parquet(f"{folder}/counts")
+    return differences
+
+
 def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return _product_name_variants(replica(spark, data_dir))
 

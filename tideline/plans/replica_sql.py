@@ -140,3 +140,17 @@ pairs AS (SELECT a.productno, b.productno AS partner, count(*) AS baskets
           FROM items a JOIN items b ON a.transactionno = b.transactionno AND a.productno <> b.productno GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY productno ORDER BY baskets DESC, partner) AS rank FROM pairs)
 SELECT productno, rank, partner, baskets, baskets / held AS share FROM r JOIN held USING (productno) WHERE rank <= 10"""
+
+_COMPARED = ("transactionno", "date", "productno", "productname", "price", "quantity", "customerno", "country")
+
+REPLICA_SOURCE_CHECK_SQL = f"""WITH {WINNERS_CTE},
+kept AS (SELECT key AS id, after FROM winners WHERE op <> 'd'),
+both_sides AS (
+  SELECT coalesce(s.id, k.id) AS id, s.id IS NULL AS no_source, k.id IS NULL AS no_replica,
+         list_filter([{", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM k.after.{c} THEN '{c}' END" for c in _COMPARED)}],
+                     lambda x: x IS NOT NULL) AS differing
+  FROM source_rows_end s FULL JOIN kept k ON s.id = k.id
+)
+SELECT id, CASE WHEN no_replica THEN 'missing' WHEN no_source THEN 'extra' ELSE 'differs' END AS status,
+       CASE WHEN NOT no_replica AND NOT no_source THEN differing END AS differing
+FROM both_sides WHERE no_replica OR no_source OR len(differing) > 0"""
