@@ -35,6 +35,7 @@ from tideline.sources import messages as msg
 from tideline.sources.landing import land_changes
 from tideline.sources.snapshot import chunks_to_bronze
 from tideline.streaming.bronze import start_bronze_stream
+from tideline.streaming.common_cut import CommonCutStore
 from tideline.streaming.counts import start_hourly_counts
 from tideline.streaming.flow import start_line_flow
 from tideline.streaming.publish import CatalogPublisher
@@ -379,3 +380,17 @@ def replicate_tables(changes: DataFrame, tables: DataFrame) -> DataFrame:
         F.col("_tk.t").alias("table_name"), F.col("_tk.k").alias("key"), *values,
         F.lit(None).cast("string").alias("problem"),
     ).union(unkeyed)
+
+
+def consistent_cut_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replicas of all included tables of the second database as of the latest moment that all have reached."""
+    use_utc(spark)
+    folder = new_work_dir(spark, "consistent_cut_replicas")
+    tables = read_input(spark, data_dir, "db_tables")
+    store = CommonCutStore(spark, f"{folder}/store")
+    changes = stream_input(spark, data_dir, "db_changes", read_input(spark, data_dir, "db_changes").schema)
+    (
+        changes.writeStream.foreachBatch(lambda batch, number: store.append(batch, tables, number))
+        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    )
+    return store.replicas()

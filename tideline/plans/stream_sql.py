@@ -123,3 +123,19 @@ BACKFILL_RUNNING_REPLICA_SQL = "WITH " + winners_cte().replace(
          'r', NULL FROM table_chunks) sc
   WHERE""",
 ) + " SELECT * FROM silver"
+
+CONSISTENT_CUT_REPLICAS_SQL = """WITH ch AS (
+  SELECT t.table_name, t.key_columns, c.PartitionId, c.op, c.source.ts_ms AS ts, c.source.lsn AS lsn, c.after,
+         coalesce(c.after, c.before) AS image
+  FROM db_changes c JOIN db_tables t ON c.source.schema || '.' || c.source."table" = t.table_name
+  WHERE t.included AND len(t.key_columns) > 0 AND c.source.ts_ms IS NOT NULL),
+cut AS (SELECT min(ts) AS ts FROM (SELECT max(ts) AS ts FROM ch GROUP BY table_name, PartitionId)),
+usable AS (
+  SELECT *, list_transform(key_columns, lambda k: json_extract_string(image, '$."' || k || '"')) AS key
+  FROM ch WHERE ts <= (SELECT ts FROM cut) AND op IS NOT NULL AND json_valid(image)
+    AND (op = 'd' OR json_type(CASE WHEN json_valid(after) THEN after END) = 'OBJECT')),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name, key ORDER BY ts DESC, lsn DESC NULLS LAST,
+    CASE op WHEN 'd' THEN 4 WHEN 'u' THEN 3 WHEN 'c' THEN 2 WHEN 'r' THEN 1 ELSE 0 END DESC, after DESC NULLS LAST) AS n
+  FROM usable WHERE len(list_filter(key, lambda v: v IS NULL)) = 0)
+SELECT table_name, key, after AS "row", make_timestamp((SELECT ts FROM cut) * 1000) AS cut FROM ranked WHERE n = 1 AND op <> 'd'"""
