@@ -108,7 +108,9 @@ def repeats(every: DataFrame) -> DataFrame:
     repeated = stored(every.groupBy("span").count().where("count > 1").select("span"), "repeated-spans", release=True)
     found = stored(every.join(repeated, "span"), "repeated-runs", release=True)
     place = F.struct("doc_id", "row", "start")
-    first = found.groupBy("span", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Stored, so that the join below is one that Spark can split where a run is very frequent.
+    first = stored(found.groupBy("span", "check").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), "first-places", release=True)
     return stored(
         found.join(first, ["span", "check"]).where(place != F.col("first"))
         .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("removed")), "repeated-passages", release=True)
