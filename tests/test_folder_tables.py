@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 
@@ -14,6 +15,7 @@ HOUR = 3_600_000
 
 EXPECTED = [
     (stream_jobs.cdc_sales_report_stream, ["productno", "total_quantity_sold", "total_sales_value"], [(10, 6, 15.0), (11, 3, 7.5)]),
+    (stream_jobs.changes_per_hour_by_op, ["window_start", "op", "changes"], [(datetime(1970, 1, 1, h), "c", 1) for h in (1, 2, 3)]),
 ]
 
 
