@@ -18,6 +18,7 @@ EXPECTED = [
     (stream_jobs.changes_per_hour_by_op, ["window_start", "op", "changes"], [(datetime(1970, 1, 1, h), "c", 1) for h in (1, 2, 3)]),
     (stream_jobs.continuous_json_flow, ["id", "productno"], [("1", 10), ("2", 10), ("3", 11)]),
     (landing_jobs.json_landing_sales_report, ["productno", "total_quantity_sold", "total_sales_value"], [(10, 6, 15.0), (11, 3, 7.5)]),
+    (landing_jobs.json_landing_to_bronze, ["id", "productno"], [("1", 10), ("2", 10), ("3", 11)]),
 ]
 
 
