@@ -15,6 +15,7 @@ from tideline.operators.envelope import flatten_envelope, select_tables
 from tideline.operators.quality import change_rules, expect_or_drop
 from tideline.schemas import BRONZE_SCHEMA
 from tideline.sources.landing import read_landing
+from tideline.streaming import bronze as bronze_module
 from tideline.streaming.bronze import ingest_landing, ingest_log
 from tideline.streaming.counts import start_hourly_counts
 from tideline.streaming.replica import ReplicaMerge, start_replica_stream
@@ -110,6 +111,15 @@ def test_ingest_takes_each_file_once(spark, scratch):
     assert [(r[0], r[1]) for r in runs] == [(1, 5), (3, 5)]
 
 
+def test_ingest_takes_a_backlog_in_several_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(bronze_module, "FILES_PER_BATCH", 2, raising=False)
+    land(spark, f"{scratch}/landing", [[envelope("c", k, k)] for k in range(5)])
+    ingest_landing(spark, f"{scratch}/landing", "parquet", INCLUDE, f"{scratch}/bronze", f"{scratch}/ckpt")
+    batches = ingest_log(spark, f"{scratch}/ckpt").groupBy("batch").agg(F.countDistinct("file_path"), F.sum("rows")).collect()
+    assert sorted(tuple(b) for b in batches) == [(0, 2, 2), (1, 2, 2), (2, 1, 1)]
+    assert {r["id"] for r in spark.read.schema(BRONZE_SCHEMA).parquet(f"{scratch}/bronze").collect()} == set("01234")
+
+
 def test_hourly_counts_take_late_rows_into_their_hour(spark, scratch):
     hour = 1748736000000
     land(spark, f"{scratch}/landing", [[envelope("c", 1, hour + 10), envelope("u", 1, hour + 3_600_000)],

@@ -21,6 +21,10 @@ from tideline.schemas import BRONZE_COLUMN_NAMES
 from tideline.sources.landing import known_schema, read_landing
 from tideline.tables import MAX_RECORDS_PER_FILE
 
+FILES_PER_BATCH = 10_000
+"""Landing files per micro-batch of an ingest run. Spark lists the files of a batch in one job, whose result
+(about 3 KB a file) goes to the driver, so a long backlog is taken in several batches."""
+
 
 def start_bronze_stream(
     landing: DataFrame,
@@ -118,9 +122,11 @@ def ingest_landing(
     the files at start, so a column the source added is picked up at the next
     restart, which inspects only files that landed since; bronze keeps its
     declared columns. JSON records without an operation are kept out of bronze
-    and counted in the ingest log.
+    and counted in the ingest log. A batch holds at most `max_files_per_trigger`
+    files (default: `FILES_PER_BATCH`).
     """
     names = list(include)
+    max_files_per_trigger = max_files_per_trigger or FILES_PER_BATCH
     schema = None if fmt == "parquet" else known_schema(spark, landing_dir, fmt, f"{checkpoint_dir}/schema")
     q1 = start_bronze_stream(
         read_landing(spark, landing_dir, fmt, streaming=True, max_files_per_trigger=max_files_per_trigger,
