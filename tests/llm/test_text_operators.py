@@ -18,7 +18,7 @@ from tideline.llm.license_scan import scan_licenses
 from tideline.llm.mixing import mix_sources, repeated_documents
 from tideline.llm.token_counts import count_tokens
 from tideline.llm.token_files import read_token_files, write_token_files
-from tideline.llm.tokenizing import encoder
+from tideline.llm.tokenizing import Encoder, encoder, read_tokenizer
 
 # Invented texts; extra columns carry names that the operators use themselves.
 LONG = "Word after word. " * 9000
@@ -157,6 +157,13 @@ def test_token_counts_and_files_match_the_tokenizer(spark, docs, scratch):
     assert e.encode(odd) == e._whole(odd)
 
 
+def test_a_word_is_encoded_once_whatever_signs_follow_it():
+    e = Encoder(read_tokenizer(None, "byte_bpe_50k.json"))
+    texts = ["a word word. word%%% word&&& word's** word<|endoftext|> word<|endoftext|>)"]
+    assert e.encode(texts) == e._whole(texts)
+    assert sorted(w for w in e.bases if w[0] == "w") == ["word", "word's", "word<|endoftext|>", "word<|endoftext|>)"]
+
+
 def test_elias_fano_gives_back_every_number():
     r = np.random.default_rng(1)
     for n, top in ((1, 0), (5, 10**9), (700, 3), (3000, 10**6)):

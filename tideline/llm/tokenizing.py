@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 import re
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,8 +20,6 @@ from tokenizers import Tokenizer
 REMEMBERED = 500_000
 """Entries in each table a worker keeps; a table that grows past that starts anew."""
 
-PUNCTUATION = ".,;:!?"
-
 _SPACES = re.compile(r" (?:\s|$)")
 _CUT = re.compile(r" (?=\S)")
 
@@ -58,6 +57,9 @@ class Encoder:
         self.known: dict[str, bytes] = {}  # words as they stand in texts, punctuation included
         self.bases: dict[str, bytes] = {}  # words without it: costlier to encode, fewer
         self.tails: dict[str, bytes] = {}
+        # Added tokens are found before a text is cut into words, so their characters stay where they are.
+        added = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.punctuation = "".join(set(punctuation) - set(added))
         # In a byte-level vocabulary each character of a token stands for one byte; added tokens are plain text.
         self.lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
@@ -95,7 +97,7 @@ class Encoder:
                    for w, i in zip(words[1:], ids) if i is None}
         cut = {}
         for word in missing:
-            base = word.rstrip(PUNCTUATION)
+            base = word.rstrip(self.punctuation)
             # Letters and the punctuation after them are always separate tokens.
             cut[word] = base if base and base[-1].isalpha() else word
         self._learn([base for base in {*cut.values()} if base not in self.bases])
