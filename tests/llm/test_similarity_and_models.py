@@ -142,3 +142,11 @@ def test_toxicity_on_unseen_texts():
     scores = model.score([text(True) for _ in range(30)] + [text(False) for _ in range(30)] + [""])
     assert (scores[:30] >= 0.3).all() and (scores[30:] < 0.3).all()
     assert ToxicityModel.fit([], []).score(["x"]).tolist() == [0.0]
+
+
+def test_a_toxicity_model_keeps_little_for_each_word():
+    texts = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)} {'nice' if i % 2 else 'awful'}" for i in range(400)]
+    model = ToxicityModel.fit(texts[:40], [1 - i % 2 for i in range(40)], updates=8)
+    model.score(texts)
+    kept = sum(x.nbytes for x in vars(model).values() if isinstance(x, np.ndarray))
+    assert len(model.places) > 400 and kept <= 40 * len(model.places)

@@ -102,7 +102,7 @@ class ToxicityModel:
     def __init__(self, evidence: Evidence | None, weights: gru.Weights | None, prior: float):
         self.evidence, self.weights, self.prior = evidence, weights, prior
         self.places: dict[str, int] = {}
-        self.gates = np.empty((2, 0, 3 * HIDDEN), np.float32)
+        self.vectors = np.empty((0, INPUTS), np.float32)
 
     @classmethod
     def fit(cls, texts: Sequence[str], labels: Sequence[int], updates: int = 300) -> ToxicityModel:
@@ -145,18 +145,22 @@ class ToxicityModel:
         return cls(evidence.for_scoring(), weights, prior)
 
     def _places(self, words: list[str]) -> np.ndarray:
-        """Rows of `gates` for the words; row 0 stands for no word."""
+        """Rows of `vectors` for the words; row 0 stands for no word.
+
+        A worker keeps three numbers a word. What these add to the gates of the network is 16 times as much, so
+        that is worked out for a few windows at a time.
+        """
         new = [w for w in dict.fromkeys(words) if w not in self.places]
         if new or not self.places:
             if not self.places or len(self.places) + len(new) > REMEMBERED:
                 new = [*dict.fromkeys(words)]
                 self.places = {"": 0}
-                self.gates = gru.project(self.weights, np.zeros((1, INPUTS), np.float32))
+                self.vectors = np.zeros((1, INPUTS), np.float32)
             rows = np.array([self.evidence.vector(w) for w in new], np.float32).reshape(-1, INPUTS)
             size = len(self.places)
-            if size + len(new) > self.gates.shape[1]:
-                self.gates = np.concatenate((self.gates[:, :size], np.empty((2, size + 2 * len(new), 3 * HIDDEN), np.float32)), axis=1)
-            self.gates[:, size:size + len(new)] = gru.project(self.weights, rows)
+            if size + len(new) > len(self.vectors):
+                self.vectors = np.concatenate((self.vectors[:size], np.empty((size + 2 * len(new), INPUTS), np.float32)))
+            self.vectors[size:size + len(new)] = rows
             self.places.update(zip(new, range(size, size + len(new))))
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
@@ -173,7 +177,7 @@ class ToxicityModel:
             sizes.append(len(windows[-1]))
             at += len(words)
         every = np.concatenate(windows)
-        scores = np.concatenate([gru.forward(self.weights, self.gates[:, every[i:i + 2048]])
+        scores = np.concatenate([gru.forward(self.weights, gru.project(self.weights, self.vectors[every[i:i + 2048]]))
                                  for i in range(0, len(every), 2048)])
         worst = np.maximum.reduceat(scores, np.concatenate(([0], np.cumsum(sizes)[:-1])))
         return 1 / (1 + np.exp(-worst.astype(np.float64)))
