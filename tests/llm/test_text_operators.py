@@ -164,6 +164,15 @@ def test_a_word_is_encoded_once_whatever_signs_follow_it():
     assert sorted(w for w in e.bases if w[0] == "w") == ["word", "word's", "word<|endoftext|>", "word<|endoftext|>)"]
 
 
+def test_words_of_letters_skip_the_cut_into_words():
+    e = Encoder(read_tokenizer(None, "byte_bpe_50k.json"))
+    texts, seen, whole = ["a word, été naïve. it's x9", "one Größe two x  ﬁ ª"], [], e._whole
+    e._whole = lambda some: seen.extend(some) or whole(some)
+    found = [bytes(x) for x in e.encode(texts)]
+    assert not any(w in t for t in seen for w in ("word", "été", "naïve", "Größe", "two")) and any("it's" in t for t in seen)
+    assert found == whole(texts)
+
+
 def test_elias_fano_gives_back_every_number():
     r = np.random.default_rng(1)
     for n, top in ((1, 0), (5, 10**9), (700, 3), (3000, 10**6)):

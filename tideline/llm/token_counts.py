@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from tideline.llm.text import whole
-from tideline.llm.tokenizing import encoder, tokenizer_digest
+from tideline.llm.tokenizing import TEXTS, encoder, tokenizer_digest
 from tideline.llm.workers import ship_package
 
 CACHE_SCHEMA = StructType([
@@ -54,8 +54,8 @@ def count_tokens(docs: DataFrame, spec: str, cache: str, limit: int = 512,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         e = encoder(shared.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
                 counts = [len(ids) // e.dtype.itemsize for ids in e.encode(part.column("text").to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([version] * len(counts)), part.column("content"), pa.array(counts, pa.int64())],

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tideline.llm.elias_fano import EliasFano
 from tideline.llm.storage import small_side, stored
 from tideline.llm.text import whole
-from tideline.llm.tokenizing import encoder
+from tideline.llm.tokenizing import TEXTS, encoder
 from tideline.llm.workers import ship_package
 
 BLOCK = 1 << 18
@@ -64,8 +64,8 @@ def write_token_files(docs: DataFrame, spec: str, path: str, end_id: int, block:
         end, width, shard = np.array([end_id], e.dtype).tobytes(), e.dtype.itemsize, TaskContext.get().partitionId()
         doc_ids, parts, held, number = [], [], 0, 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
                 for i, ids in zip(part.column("doc_id").to_pylist(), e.encode(part.column("text").to_pylist())):
                     if parts and held + len(ids) > block * width:
                         yield _block(shard, number, doc_ids, parts, width)
