@@ -15,6 +15,7 @@ from tideline.llm import alignment, spelling
 from tideline.llm.alignment import align_tokenizers
 from tideline.llm.neighbours import VantageTree, nearest_neighbours
 from tideline.llm.spelling import group_variants, letter_runs
+from tideline.llm.tokenizing import read_tokenizer
 
 # Invented texts.
 TEXTS = [
@@ -84,6 +85,16 @@ def nearest(rows, queries, k):
             yield from ((q, n, i, round(d, 9)) for n, (d, i) in enumerate(found, 1))
 
 
+def test_alignment_encodes_a_word_once_whatever_signs_follow_it():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        aligner = alignment.Aligner(read_tokenizer(None, "byte_bpe_50k.json"), f.read())
+    texts = ["a word word. word, (word)", " word  word. ", "<|endoftext|> word<|endoftext|>"]
+    pieces, lengths = aligner.number(texts)
+    assert [w for w in aligner.encoder.bases if w.startswith("word") and "<" not in w] == ["word"]
+    wanted = [len(aligner.a.encode(" " + t, add_special_tokens=False).ids) for t in texts]
+    assert np.add.reduceat(aligner.values[pieces, alignment.N_A], np.cumsum(lengths) - lengths).tolist() == wanted
+
+
 def test_neighbours(spark):
     r = np.random.default_rng(1)
     rows = [(i, r.normal(size=6).tolist()) for i in range(700)]

@@ -18,17 +18,18 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tideline.llm.storage import stored
-from tideline.llm.tokenizing import _cuts_at_spaces
+from tideline.llm.tokenizing import Encoder, _cuts_at_spaces, byte_characters
 from tideline.llm.workers import ship_package
 
 FREQUENT = 500_000
@@ -46,13 +47,8 @@ N_A, N_B, N_GROUPS, N_LINKS, N_BAD, N_BEST, COUNTS = range(7)
 
 
 def _byte_of_character() -> dict[str, int]:
-    """The byte that each character of a byte-level token stands for.
-
-    Visible Latin-1 characters stand for themselves, the other bytes in ascending order for U+0100 onwards.
-    """
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = sorted(set(range(256)) - set(visible))
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    """The byte that each character of a byte-level token stands for."""
+    return {c: b for b, c in enumerate(byte_characters())}
 
 
 def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -73,10 +69,8 @@ class Aligner:
     """Aligns pieces of text and remembers them by number; with `counts`, their links are rated too."""
 
     def __init__(self, spec_a: str, model_b: bytes, counts: PairCounts | None = None):
-        self.a = Tokenizer.from_str(spec_a)
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True
+        self.encoder = Encoder(spec_a, special_as_text=True)
+        self.a = self.encoder.tokenizer
         self.b = SentencePieceProcessor(model_proto=model_b)
         byte = _byte_of_character()
         self.bytes_a = [b""] * self.a.get_vocab_size()
@@ -110,44 +104,47 @@ class Aligner:
 
     def number(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the pieces of all texts, strung together, and how many each text has."""
-        split = [self._pieces(t) for t in texts]
-        pieces = list(chain.from_iterable(split))
+        if self.by_piece and not any(t[:1] == " " or t[-1:] == " " or _SPACE_AFTER_SPACE.search(t) for t in texts):
+            split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")  # the same, but faster
+        else:
+            split = pa.array([_CUT.split(t) if self.by_piece else [t] for t in texts], pa.list_(pa.large_string()))
+        all_pieces = split.flatten().dictionary_encode()
+        pieces = all_pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         numbers = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
         missing = np.flatnonzero(numbers < 0).tolist()
-        new = list({pieces[i] for i in missing})
+        new = [pieces[i] for i in missing]
         # Pieces that end in white space can't be followed by another one.
         joined = [p for p in new if self.by_piece and p and not p[-1].isspace()]
-        alone = set(new).difference(joined)
-        runs = [joined[i:i + 4096] for i in range(0, len(joined), 4096)] + [[p] for p in alone]
-        learnt = [part for run in runs for part in self._align(run)]
+        words = [p for p in joined if not p[0].isspace()]
+        spaced = [p for p in joined if p[0].isspace()]
+        runs = [(x[i:i + 4096], x is words) for x in (words, spaced) for i in range(0, len(x), 4096)]
+        runs += [([p], False) for p in set(new).difference(joined)]
+        learnt = [part for run in runs for part in self._align(*run)]
         if learnt:
             values, links, rare, n_rare = ([x[k] for x in learnt] for k in range(4))
             self.values = np.concatenate([self.values, *values])
             self.links = np.concatenate([self.links, *links])
             self.rare = np.concatenate([self.rare, *rare])
             self.n_rare = np.concatenate([self.n_rare, *n_rare])
-            for piece in [p for run in runs for p in run]:
+            for piece in [p for run, _ in runs for p in run]:
                 self.known[piece] = len(self.known)
                 self.characters += len(piece)
             numbers[missing] = [self.known[pieces[i]] for i in missing]
-        return numbers, np.array([len(p) for p in split])
-
-    def _pieces(self, text: str) -> list[str]:
-        if not self.by_piece:
-            return [text]
-        if text[:1] == " " or text[-1:] == " " or _SPACE_AFTER_SPACE.search(text):
-            return _CUT.split(text)
-        return text.split(" ")  # the same, but faster
+        return numbers[all_pieces.indices.to_numpy()], pc.list_value_length(split).to_numpy().astype(np.int64)
 
-    def _align(self, pieces: list[str]) -> list[tuple]:
+    def _align(self, pieces: list[str], words: bool) -> list[tuple]:
+        """Aligns distinct pieces in one go; `words` says that none begins or ends with white space."""
         text = " " + " ".join(pieces)
-        a = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        if words:
+            a = np.frombuffer(b"".join(self.encoder.after_spaces(pieces)), self.encoder.dtype).tolist()
+        else:
+            a = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
         b = self.b.encode(text[1:])
         raw = text.encode()
         if not b"".join(map(self.bytes_a.__getitem__, a)) == raw == b"".join(map(self.bytes_b.__getitem__, b)):
             if len(pieces) > 1:
                 half = len(pieces) // 2
-                return self._align(pieces[:half]) + self._align(pieces[half:])
+                return self._align(pieces[:half], words) + self._align(pieces[half:], words)
             none = np.zeros(0, dtype=np.int64)
             if self.counts is not None:
                 self.texts.append("")
@@ -209,7 +206,7 @@ def _aligner(key: str, *parts) -> Aligner:
     return _aligners[key]
 
 
-def _parts(batch: pa.RecordBatch, size: int = 512) -> Iterator[pa.RecordBatch]:
+def _parts(batch: pa.RecordBatch, size: int = 1024) -> Iterator[pa.RecordBatch]:
     return (batch.slice(i, size) for i in range(0, batch.num_rows, size))
 
 
